@@ -28,15 +28,19 @@ def _part(parts: Column, i: int) -> Column:
     return F.coalesce(F.try_element_at(parts, F.lit(i)).cast("int"), F.lit(0))
 
 
-def parse_event_time(text: Column | str, strict: bool = False) -> Column:
-    """Text to a UTC timestamp, or null for other forms and impossible times.
+def split_time_text(text: Column) -> Column:
+    """The numeric fields of a time text: year, month, day, hour, minute, second."""
+    return F.split(text, "[-: TZ]")
 
-    ``strict=False`` accepts every form of :data:`LENIENT_TIME_PATTERN` (a date
-    alone is midnight); ``strict=True`` only the space-separated form.
+
+def parse_time_parts(text: Column, parts: Column) -> Column:
+    """UTC timestamp from a time text and its :func:`split_time_text` fields,
+    or null when the text is not in :data:`LENIENT_TIME_PATTERN` or names an
+    impossible date or clock.
+
+    Splitting is a separate argument so a caller can compute it once in an
+    earlier projection.
     """
-    text = F.col(text) if isinstance(text, str) else text
-    pattern = STRICT_TIME_PATTERN if strict else LENIENT_TIME_PATTERN
-    parts = F.split(text, "[-: TZ]")
     sec = _part(parts, 6)
     made = F.try_make_timestamp(
         _part(parts, 1),
@@ -48,7 +52,24 @@ def parse_event_time(text: Column | str, strict: bool = False) -> Column:
         F.lit("UTC"),
     )
     # make_timestamp turns second 60 into the next minute; here it is invalid.
-    return F.when(text.rlike(pattern) & (sec < 60), made)
+    return F.when(text.rlike(LENIENT_TIME_PATTERN) & (sec < 60), made)
+
+
+def is_strict_text(text: Column) -> Column:
+    """True when the text has the rolling job's form (it may still name an
+    impossible time); false for null."""
+    return F.coalesce(text.rlike(STRICT_TIME_PATTERN), F.lit(False))
+
+
+def parse_event_time(text: Column | str, strict: bool = False) -> Column:
+    """Text to a UTC timestamp, or null for other forms and impossible times.
+
+    ``strict=False`` accepts every form of :data:`LENIENT_TIME_PATTERN` (a date
+    alone is midnight); ``strict=True`` only the space-separated form.
+    """
+    text = F.col(text) if isinstance(text, str) else text
+    ts = parse_time_parts(text, split_time_text(text))
+    return F.when(is_strict_text(text), ts) if strict else ts
 
 
 def is_strict_time(text: Column | str) -> Column:

@@ -8,6 +8,11 @@ Three readers share one JSON parse per message:
   quarantine, naming the first failing check.
 * :func:`parse_strict` - the rolling job's reader: keeps the original text and
   the ingest date and fails the job on a malformed message.
+
+Parsing runs as staged projections (variant, then field texts, then typed
+values). Spark does not inline an expensive expression into several uses, so
+each message is parsed once and each field extracted once, even when later
+filters and aggregates refer to the results many times.
 """
 
 from __future__ import annotations
@@ -18,8 +23,9 @@ from pyspark.sql import functions as F
 from ledgerlens.functions import messages as M
 from ledgerlens.functions.timefmt import (
     event_time_millis,
-    is_strict_time,
+    is_strict_text,
     parse_event_time,
+    parse_time_parts,
     utc_date_text,
 )
 
@@ -32,10 +38,37 @@ LENIENT_COLUMNS = [
     "transaction_type",
     "event_timestamp",
 ]
+VALIDATED_COLUMNS = [*LENIENT_COLUMNS, "msg_value", "reject_reason", "strict_time"]
+STRICT_COLUMNS = [
+    "user_id",
+    "transaction_amount",
+    "dep_or_withdraw",
+    "timestamp_str",
+    "transaction_id",
+    "transaction_type",
+    "raw_json",
+    "dt",
+]
+
+
+def computed_once(df: DataFrame) -> DataFrame:
+    """The same rows, with every column fixed before later filters run.
+
+    Catalyst pushes a filter below the projections it reads from by copying
+    their expressions into the predicate, and a predicate does not share
+    common subexpressions; a filter on parsed fields would parse each message
+    once per reference. Predicates are not pushed below a generator's output,
+    so the parsed row goes through ``inline`` of a one-element array.
+    """
+    return df.select(F.inline(F.array(F.struct(*df.columns))))
 
 
 def lenient_fields(value: Column) -> dict[str, Column]:
-    """The typed fields of a message under the lenient rules, by name."""
+    """The typed fields of a message under the lenient rules, as expressions.
+
+    Meant for few rows (for example one per group); whole tables go through
+    :func:`parse_lenient`, which parses each message only once.
+    """
     parsed = M.parse_json_value(value)
     text = {name: M.field_text(parsed, name) for name in M.MESSAGE_FIELDS}
     return {
@@ -49,42 +82,74 @@ def lenient_fields(value: Column) -> dict[str, Column]:
     }
 
 
-def parse_lenient(messages: DataFrame, value_col: str = "msg_value", keep: tuple[str, ...] = ("msg_seq", "msg_time")) -> DataFrame:
+def field_texts(df: DataFrame, value_col: str, keep: list[str]) -> DataFrame:
+    """The message as a variant once, then each field's text and presence."""
+    j = df.select(*keep, F.col(value_col).alias("_v"), M.parse_json_value(F.col(value_col)).alias("_j"))
+    return j.select(
+        *keep,
+        "_v",
+        M.is_json_object(F.col("_v"), F.col("_j")).alias("_obj"),
+        *[M.field_text(F.col("_j"), n).alias(f"_t_{n}") for n in M.MESSAGE_FIELDS],
+        *[M.has_field(F.col("_j"), n).alias(f"_h_{n}") for n in M.MESSAGE_FIELDS],
+    )
+
+
+def _typed(texts: DataFrame, keep: list[str], extra: list[str] = ()) -> DataFrame:
+    ts = F.col("_t_timestamp_str")
+    staged = texts.select(
+        *keep, *extra, *[f"_t_{n}" for n in M.MESSAGE_FIELDS], F.split(ts, "[-: TZ]").alias("_parts")
+    )
+    return staged.select(
+        *keep,
+        *extra,
+        M.to_int32(F.col("_t_user_id")).alias("user_id"),
+        M.to_amount(F.col("_t_transaction_amount")).alias("transaction_amount"),
+        F.col("_t_dep_or_withdraw").alias("dep_or_withdraw"),
+        ts.alias("timestamp_str"),
+        M.to_int32(F.col("_t_transaction_id")).alias("transaction_id"),
+        F.col("_t_transaction_type").alias("transaction_type"),
+        parse_time_parts(ts, F.col("_parts")).alias("event_timestamp"),
+        is_strict_text(ts).alias("_strict_form"),
+    )
+
+
+def parse_lenient(
+    messages: DataFrame, value_col: str = "msg_value", keep: tuple[str, ...] = ("msg_seq", "msg_time")
+) -> DataFrame:
     """One typed row per message; a null or invalid message gives all nulls.
 
     ``keep`` names the message columns carried along (arrival order and time).
     """
-    fields = lenient_fields(F.col(value_col))
-    return messages.select(*keep, *[c.alias(n) for n, c in fields.items()])
+    keep = list(keep)
+    return computed_once(_typed(field_texts(messages, value_col, keep), keep).select(*keep, *LENIENT_COLUMNS))
 
 
-def _reject_reason(value: Column, f: dict[str, Column]) -> Column:
-    parsed = M.parse_json_value(value)
+def _reject_reason() -> Column:
     return (
-        F.when(~M.is_json_object(value, parsed), F.lit("unparsable"))
-        .when(f["user_id"].isNull(), F.lit("user_id"))
-        .when(f["transaction_id"].isNull(), F.lit("transaction_id"))
-        .when(f["transaction_amount"].isNull(), F.lit("amount"))
-        .when(f["event_timestamp"].isNull(), F.lit("time"))
-        .when(f["transaction_type"].isNull(), F.lit("type"))
-        .when(f["dep_or_withdraw"].isNull(), F.lit("direction"))
+        F.when(~F.col("_obj"), F.lit("unparsable"))
+        .when(F.col("user_id").isNull(), F.lit("user_id"))
+        .when(F.col("transaction_id").isNull(), F.lit("transaction_id"))
+        .when(F.col("transaction_amount").isNull(), F.lit("amount"))
+        .when(F.col("event_timestamp").isNull(), F.lit("time"))
+        .when(F.col("transaction_type").isNull(), F.lit("type"))
+        .when(F.col("dep_or_withdraw").isNull(), F.lit("direction"))
     )
 
 
-def validate(messages: DataFrame, value_col: str = "msg_value", keep: tuple[str, ...] = ("msg_seq", "msg_time")) -> DataFrame:
+def validate(
+    messages: DataFrame, value_col: str = "msg_value", keep: tuple[str, ...] = ("msg_seq", "msg_time")
+) -> DataFrame:
     """Lenient rows plus ``msg_value``, ``reject_reason`` (null when valid) and
-    ``strict_time`` (the time is in the rolling job's format)."""
-    value = F.col(value_col)
-    fields = lenient_fields(value)
-    return messages.select(
+    ``strict_time`` (the time is in the rolling job's format and real)."""
+    keep = list(keep)
+    typed = _typed(field_texts(messages, value_col, keep), keep, extra=["_v", "_obj"])
+    return computed_once(typed.select(
         *keep,
-        *[c.alias(n) for n, c in fields.items()],
-        value.alias("msg_value") if value_col != "msg_value" else value,
-        _reject_reason(value, fields).alias("reject_reason"),
-        is_strict_time(M.field_text(M.parse_json_value(value), "timestamp_str")).alias(
-            "strict_time"
-        ),
-    )
+        *LENIENT_COLUMNS,
+        F.col("_v").alias("msg_value"),
+        _reject_reason().alias("reject_reason"),
+        F.coalesce(F.col("_strict_form") & F.col("event_timestamp").isNotNull(), F.lit(False)).alias("strict_time"),
+    ))
 
 
 def valid_rows(validated: DataFrame) -> DataFrame:
@@ -99,55 +164,47 @@ def rejected_rows(validated: DataFrame) -> DataFrame:
     )
 
 
-def strict_check(value: Column) -> tuple[Column, dict[str, Column]]:
-    """Whether a message passes the rolling job's reader, and its fields.
-
-    It passes when it is a JSON object with all six keys, whole 32-bit user and
-    transaction ids and a numeric amount (quoted or not).
-    """
-    parsed = M.parse_json_value(value)
-    text = {name: M.field_text(parsed, name) for name in M.MESSAGE_FIELDS}
-    user_id = M.to_int32(text["user_id"])
-    txn_id = M.to_int32(text["transaction_id"])
-    amount = M.to_float32(text["transaction_amount"])
-    ok = M.is_json_object(value, parsed)
-    for name in M.MESSAGE_FIELDS:
-        ok = ok & M.has_field(parsed, name)
-    ok = F.coalesce(ok & user_id.isNotNull() & txn_id.isNotNull() & amount.isNotNull(), F.lit(False))
-    fields = {
-        "user_id": user_id,
-        "transaction_amount": amount,
-        "dep_or_withdraw": text["dep_or_withdraw"],
-        "timestamp_str": text["timestamp_str"],
-        "transaction_id": txn_id,
-        "transaction_type": text["transaction_type"],
-    }
-    return ok, fields
-
-
-STRICT_COLUMNS = [
-    "user_id",
-    "transaction_amount",
-    "dep_or_withdraw",
-    "timestamp_str",
-    "transaction_id",
-    "transaction_type",
-    "raw_json",
-    "dt",
-]
-
-
 def strict_rows(messages: DataFrame, keep: tuple[str, ...] = ("msg_seq",)) -> DataFrame:
     """Every message with ``strict_ok`` and the strict reader's columns
-    (``dt`` is the UTC date of ``msg_time``)."""
-    ok, fields = strict_check(F.col("msg_value"))
-    return messages.select(
+    (``dt`` is the UTC date of ``msg_time``).
+
+    A message passes when it is a JSON object with all six keys, whole 32-bit
+    user and transaction ids and a numeric amount (quoted or not); the time
+    text is not checked.
+    """
+    keep = list(keep)
+    dated = messages.withColumn("_dt", utc_date_text(F.col("msg_time")))
+    texts = field_texts(dated, "msg_value", [*keep, "_dt"])
+    typed = texts.select(
         *keep,
-        ok.alias("strict_ok"),
-        *[c.alias(n) for n, c in fields.items()],
-        F.col("msg_value").alias("raw_json"),
-        utc_date_text(F.col("msg_time")).alias("dt"),
+        "_dt",
+        "_v",
+        "_obj",
+        *[f"_h_{n}" for n in M.MESSAGE_FIELDS],
+        M.to_int32(F.col("_t_user_id")).alias("user_id"),
+        M.to_float32(F.col("_t_transaction_amount")).alias("transaction_amount"),
+        F.col("_t_dep_or_withdraw").alias("dep_or_withdraw"),
+        F.col("_t_timestamp_str").alias("timestamp_str"),
+        M.to_int32(F.col("_t_transaction_id")).alias("transaction_id"),
+        F.col("_t_transaction_type").alias("transaction_type"),
     )
+    ok = F.col("_obj")
+    for n in M.MESSAGE_FIELDS:
+        ok = ok & F.col(f"_h_{n}")
+    ok = ok & F.col("user_id").isNotNull() & F.col("transaction_id").isNotNull()
+    ok = F.coalesce(ok & F.col("transaction_amount").isNotNull(), F.lit(False))
+    return computed_once(typed.select(
+        *keep,
+        ok.alias("strict_ok"),
+        "user_id",
+        "transaction_amount",
+        "dep_or_withdraw",
+        "timestamp_str",
+        "transaction_id",
+        "transaction_type",
+        F.col("_v").alias("raw_json"),
+        F.col("_dt").alias("dt"),
+    ))
 
 
 def parse_strict(messages: DataFrame) -> DataFrame:
@@ -157,22 +214,29 @@ def parse_strict(messages: DataFrame) -> DataFrame:
     """
     rows = strict_rows(messages)
     guard = F.when(F.col("strict_ok"), F.lit(True)).otherwise(
-        F.raise_error(
-            F.concat(F.lit("malformed message at msg_seq "), F.col("msg_seq").cast("string"))
-        )
+        F.raise_error(F.concat(F.lit("malformed message at msg_seq "), F.col("msg_seq").cast("string")))
     )
     return rows.filter(guard).select("msg_seq", *STRICT_COLUMNS)
 
 
 def event_time_report(messages: DataFrame) -> DataFrame:
-    """Event time of each message read leniently, strictly and as epoch ms."""
-    parsed = M.parse_json_value(F.col("msg_value"))
-    text = M.field_text(parsed, "timestamp_str")
-    strict = parse_event_time(text, strict=True)
-    return messages.select(
+    """Event time of each message read leniently, strictly, and as epoch ms."""
+    texts = field_texts(messages, "msg_value", ["msg_seq"])
+    staged = texts.select(
+        "msg_seq", F.col("_t_timestamp_str").alias("timestamp_str"),
+        F.split(F.col("_t_timestamp_str"), "[-: TZ]").alias("_parts"),
+    )
+    ts = F.col("timestamp_str")
+    lenient = staged.select(
+        "msg_seq", "timestamp_str",
+        parse_time_parts(ts, F.col("_parts")).alias("lenient_time"),
+        is_strict_text(ts).alias("_strict_form"),
+    )
+    strict = F.when(F.col("_strict_form"), F.col("lenient_time"))
+    return lenient.select(
         "msg_seq",
-        text.alias("timestamp_str"),
-        parse_event_time(text).alias("lenient_time"),
+        "timestamp_str",
+        "lenient_time",
         strict.alias("strict_time"),
         event_time_millis(strict).alias("event_time_millis"),
     )

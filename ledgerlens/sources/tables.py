@@ -61,8 +61,22 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over all task slots when it yields fewer splits.
+
+    A small file with one row group is read by a single task, and parsing it
+    would leave the other cores idle; a round-robin repartition of the raw rows
+    is then cheaper than the parse. Large inputs already have at least as many
+    splits as slots and are left alone, so no extra shuffle runs at scale.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str, schema: T.StructType) -> DataFrame:
-    return spark.read.schema(schema).parquet(table_path(data_dir, name))
+    return spread(spark.read.schema(schema).parquet(table_path(data_dir, name)))
 
 
 def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
