@@ -94,7 +94,7 @@ def field_texts(df: DataFrame, value_col: str, keep: list[str]) -> DataFrame:
     )
 
 
-def _typed(texts: DataFrame, keep: list[str], extra: list[str] = ()) -> DataFrame:
+def _typed(texts: DataFrame, keep: list[str], extra: list[str] = (), amount_text: bool = False) -> DataFrame:
     ts = F.col("_t_timestamp_str")
     staged = texts.select(
         *keep, *extra, *[f"_t_{n}" for n in M.MESSAGE_FIELDS], F.split(ts, "[-: TZ]").alias("_parts")
@@ -110,6 +110,7 @@ def _typed(texts: DataFrame, keep: list[str], extra: list[str] = ()) -> DataFram
         F.col("_t_transaction_type").alias("transaction_type"),
         parse_time_parts(ts, F.col("_parts")).alias("event_timestamp"),
         is_strict_text(ts).alias("_strict_form"),
+        *([F.col("_t_transaction_amount").alias("amount_text")] if amount_text else []),
     )
 
 
@@ -137,15 +138,23 @@ def _reject_reason() -> Column:
 
 
 def validate(
-    messages: DataFrame, value_col: str = "msg_value", keep: tuple[str, ...] = ("msg_seq", "msg_time")
+    messages: DataFrame,
+    value_col: str = "msg_value",
+    keep: tuple[str, ...] = ("msg_seq", "msg_time"),
+    amount_text: bool = False,
 ) -> DataFrame:
     """Lenient rows plus ``msg_value``, ``reject_reason`` (null when valid) and
-    ``strict_time`` (the time is in the rolling job's format and real)."""
+    ``strict_time`` (the time is in the rolling job's format and real).
+
+    With ``amount_text`` the amount's text is kept too, for readers that need
+    the number as a binary float.
+    """
     keep = list(keep)
-    typed = _typed(field_texts(messages, value_col, keep), keep, extra=["_v", "_obj"])
+    typed = _typed(field_texts(messages, value_col, keep), keep, extra=["_v", "_obj"], amount_text=amount_text)
     return computed_once(typed.select(
         *keep,
         *LENIENT_COLUMNS,
+        *(["amount_text"] if amount_text else []),
         F.col("_v").alias("msg_value"),
         _reject_reason().alias("reject_reason"),
         F.coalesce(F.col("_strict_form") & F.col("event_timestamp").isNotNull(), F.lit(False)).alias("strict_time"),

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.operators.parse import lenient_fields
+from ledgerlens.operators.parse import computed_once, validate
 from ledgerlens.functions.messages import parse_json_value, field_text
-from ledgerlens.functions.timefmt import is_strict_time, parse_event_time, utc_date_text
+from ledgerlens.functions.timefmt import parse_event_time, utc_date_text
 
 
 def quarantine_summary(validated: DataFrame) -> DataFrame:
@@ -30,22 +30,25 @@ def typed_history_dedup(archive: DataFrame) -> DataFrame:
     return archive.groupBy(*archive.columns).agg(F.count(F.lit(1)).alias("copies"))
 
 
-def raw_history_payload(raw_archive: DataFrame) -> DataFrame:
-    """The raw archive read from the original message text: the six fields
-    and event time come from ``raw_json``, the stored copies are ignored."""
-    f = lenient_fields(F.col("raw_json"))
-    ts_text = field_text(parse_json_value(F.col("raw_json")), "timestamp_str")
-    return raw_archive.select(
-        f["user_id"].alias("user_id"),
-        f["transaction_amount"].alias("transaction_amount"),
-        f["dep_or_withdraw"].alias("dep_or_withdraw"),
-        f["timestamp_str"].alias("timestamp_str"),
-        f["transaction_id"].alias("transaction_id"),
-        f["transaction_type"].alias("transaction_type"),
-        f["event_timestamp"].alias("event_timestamp"),
-        is_strict_time(ts_text).alias("strict_time"),
-        "raw_json",
+def raw_history_payload(raw_archive: DataFrame, amount_text: bool = False) -> DataFrame:
+    """The raw archive read from the original message text: the six fields,
+    event time and ``strict_time`` come from ``raw_json`` (parsed as a topic
+    message is); the stored copies are ignored. ``reject_reason`` says
+    whether the row passes the message validation rules."""
+    v = validate(raw_archive, value_col="raw_json", keep=("dt",), amount_text=amount_text)
+    return v.select(
+        "user_id",
+        "transaction_amount",
+        "dep_or_withdraw",
+        "timestamp_str",
+        "transaction_id",
+        "transaction_type",
+        "event_timestamp",
+        "strict_time",
+        F.col("msg_value").alias("raw_json"),
         "dt",
+        "reject_reason",
+        *(["amount_text"] if amount_text else []),
     )
 
 
@@ -67,7 +70,7 @@ def partition_audit(typed_archive: DataFrame, raw_archive: DataFrame) -> DataFra
     )
     et = F.col("event_time")
     return (
-        typed.unionByName(raw)
+        computed_once(typed.unionByName(raw))
         .groupBy("source", "dt")
         .agg(
             F.count(F.lit(1)).alias("rows"),
