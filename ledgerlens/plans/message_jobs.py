@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import parse as P
-from ledgerlens.operators import quality as Q
+from ledgerlens.operators import quality as QR
 from ledgerlens.operators import versions as V
+from ledgerlens.plans import sql_text as Q
 from ledgerlens.sources.tables import read_messages, read_raw_archive, read_typed_archive
 
 
@@ -55,33 +56,33 @@ def duplicate_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted and rejected messages per day and reason."""
-    return Q.quarantine_summary(validate_messages(spark, data_dir))
+    return QR.quarantine_summary(validate_messages(spark, data_dir))
 
 
 def event_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event-to-arrival latency per valid message."""
-    return Q.event_latency(valid_transactions(spark, data_dir))
+    return QR.event_latency(valid_transactions(spark, data_dir))
 
 
 def late_event_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lag of each valid message behind the stream's event-time progress."""
     messages = read_messages(spark, data_dir)
-    return Q.late_event_report(P.valid_rows(P.validate(messages)), bounds=messages.select("msg_seq"))
+    return QR.late_event_report(P.valid_rows(P.validate(messages)), bounds=messages.select("msg_seq"))
 
 
 def typed_history_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct typed-archive rows with their number of copies."""
-    return Q.typed_history_dedup(read_typed_archive(spark, data_dir))
+    return QR.typed_history_dedup(read_typed_archive(spark, data_dir))
 
 
 def raw_history_payload(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw archive read from its original message text."""
-    return Q.raw_history_payload(read_raw_archive(spark, data_dir))
+    return QR.raw_history_payload(read_raw_archive(spark, data_dir)).drop("reject_reason")
 
 
 def archive_partition_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row, user and event-time counts per archive and ingest date."""
-    return Q.partition_audit(read_typed_archive(spark, data_dir), read_raw_archive(spark, data_dir))
+    return QR.partition_audit(read_typed_archive(spark, data_dir), read_raw_archive(spark, data_dir))
 
 
 def transaction_export_json(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,3 +90,100 @@ def transaction_export_json(spark: SparkSession, data_dir: str) -> DataFrame:
     from ledgerlens.sources.export import transactions_to_json
 
     return transactions_to_json(latest_transactions(spark, data_dir))
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what the
+# jobs above return.
+_VALID = f"(SELECT * FROM {Q.validated()} WHERE reject_reason IS NULL)"
+
+PARSE_MESSAGES_LENIENT_SQL = f"""
+SELECT msg_seq, msg_time, user_id, transaction_amount, dep_or_withdraw, timestamp_str, transaction_id,
+       transaction_type, event_timestamp
+FROM {Q.parsed('txn_messages', 'msg_value', 'msg_seq, msg_time')}
+"""
+
+VALIDATE_MESSAGES_SQL = f"""
+SELECT msg_seq, msg_time, user_id, transaction_amount, dep_or_withdraw, timestamp_str, transaction_id,
+       transaction_type, event_timestamp, msg_value, reject_reason, strict_time
+FROM {Q.validated()}
+"""
+
+EVENT_TIME_PARSE_SQL = f"""
+SELECT msg_seq, timestamp_str, event_timestamp AS lenient_time,
+       CASE WHEN strict_form THEN event_timestamp END AS strict_time,
+       coalesce(epoch_ms(CASE WHEN strict_form THEN event_timestamp END), 0) AS event_time_millis
+FROM {Q.parsed('txn_messages', 'msg_value', 'msg_seq')}
+"""
+
+LATEST_TRANSACTIONS_SQL = f"""
+SELECT user_id, transaction_id, max(msg_seq) AS msg_seq,
+       arg_max(transaction_amount, msg_seq) AS transaction_amount,
+       arg_max(transaction_type, msg_seq) AS transaction_type,
+       arg_max(dep_or_withdraw, msg_seq) AS dep_or_withdraw,
+       arg_max(event_timestamp, msg_seq) AS event_timestamp,
+       count(*) AS versions
+FROM {_VALID} GROUP BY user_id, transaction_id
+"""
+
+CORRECTION_REPORT_SQL = f"""
+SELECT user_id, transaction_id, count(*) AS versions, min(msg_seq) AS first_seq, max(msg_seq) AS last_seq,
+       arg_min(transaction_amount, msg_seq) AS first_amount, arg_max(transaction_amount, msg_seq) AS last_amount,
+       count(DISTINCT transaction_amount) AS distinct_amounts
+FROM {_VALID} GROUP BY user_id, transaction_id
+HAVING count(DISTINCT (transaction_amount, transaction_type, dep_or_withdraw, event_timestamp)) > 1
+"""
+
+DUPLICATE_DELIVERY_REPORT_SQL = f"""
+SELECT d.first_seq, d.last_seq, d.copies, p.user_id, d.span_ms
+FROM (
+  SELECT msg_value, min(msg_seq) AS first_seq, max(msg_seq) AS last_seq, count(*) AS copies,
+         epoch_ms(arg_max(msg_time, msg_seq)) - epoch_ms(arg_min(msg_time, msg_seq)) AS span_ms
+  FROM txn_messages WHERE msg_value IS NOT NULL GROUP BY msg_value HAVING count(*) >= 2
+) d
+JOIN {Q.parsed('txn_messages', 'msg_value', 'msg_seq')} p ON p.msg_seq = d.first_seq
+"""
+
+QUARANTINE_SUMMARY_SQL = f"""
+SELECT strftime(msg_time AT TIME ZONE 'UTC', '%Y-%m-%d') AS dt, coalesce(reject_reason, 'none') AS reason,
+       count(*) AS messages, count(DISTINCT user_id) AS users
+FROM {Q.validated()} GROUP BY ALL
+"""
+
+EVENT_LATENCY_SQL = f"""
+SELECT msg_seq, user_id, transaction_id,
+       (epoch_ms(msg_time) - epoch_ms(event_timestamp)) / 1000.0 AS latency_sec,
+       (epoch_ms(msg_time) // 1000) - epoch(event_timestamp)::BIGINT AS latency_whole_sec
+FROM {_VALID}
+"""
+
+LATE_EVENT_REPORT_SQL = f"""
+SELECT msg_seq, user_id, event_timestamp, max_prior_time,
+       epoch(max_prior_time)::BIGINT - epoch(event_timestamp)::BIGINT AS lag_seconds,
+       coalesce(epoch(max_prior_time) - epoch(event_timestamp) > 300, false) AS behind_5m,
+       coalesce(epoch(max_prior_time) - epoch(event_timestamp) > 600, false) AS behind_10m,
+       epoch_ms(event_timestamp) > epoch_ms(msg_time) AS future
+FROM (
+  SELECT *, max(event_timestamp) OVER (ORDER BY msg_seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS max_prior_time
+  FROM {_VALID}
+)
+"""
+
+TYPED_HISTORY_DEDUP_SQL = "SELECT *, count(*) AS copies FROM archive_typed GROUP BY ALL"
+
+RAW_HISTORY_PAYLOAD_SQL = f"""
+SELECT user_id, transaction_amount, dep_or_withdraw, timestamp_str, transaction_id, transaction_type,
+       event_timestamp, strict_time, raw_json, dt
+FROM {Q.validated('archive_raw', 'raw_json', 'raw_json, dt')}
+"""
+
+ARCHIVE_PARTITION_AUDIT_SQL = f"""
+SELECT source, dt, count(*) AS rows, count(DISTINCT user_id) AS users,
+       count(*) FILTER (WHERE et IS NULL) AS null_time_rows,
+       count(*) FILTER (WHERE et IS NOT NULL AND strftime(et, '%Y-%m-%d') <> dt) AS off_date_rows,
+       min(et) AS min_event_time, max(et) AS max_event_time
+FROM (
+  SELECT 'archive_typed' AS source, dt, user_id, {Q.event_time('timestamp_str')} AS et FROM archive_typed
+  UNION ALL
+  SELECT 'archive_raw', dt, user_id, event_timestamp FROM {Q.parsed('archive_raw', 'raw_json', 'dt, raw_json')}
+) GROUP BY source, dt
+"""
