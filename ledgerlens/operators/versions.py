@@ -93,3 +93,21 @@ def merge_batch(stored: DataFrame, valid_batch: DataFrame, high_water: int | Non
         .agg(last, F.sum("versions").alias("versions"))
         .select(*KEY, "last.msg_seq", *[f"last.{c}" for c in VERSION_FIELDS], "versions")
     )
+
+
+def latest_schema():
+    """Columns of the table of current transactions."""
+    from pyspark.sql import types as T
+
+    return T.StructType(
+        [
+            T.StructField("user_id", T.IntegerType()),
+            T.StructField("transaction_id", T.IntegerType()),
+            T.StructField("msg_seq", T.LongType()),
+            T.StructField("transaction_amount", T.DecimalType(18, 2)),
+            T.StructField("transaction_type", T.StringType()),
+            T.StructField("dep_or_withdraw", T.StringType()),
+            T.StructField("event_timestamp", T.TimestampType()),
+            T.StructField("versions", T.LongType()),
+        ]
+    )
