@@ -249,3 +249,10 @@ def event_time_report(messages: DataFrame) -> DataFrame:
         strict.alias("strict_time"),
         event_time_millis(strict).alias("event_time_millis"),
     )
+
+
+def key_payload(rows: DataFrame, text_col: str = "raw_json") -> DataFrame:
+    """Reduce rows to ``(user_id, payload)``: the keyed form in which history
+    and live messages enter per-user state, the payload being the original
+    message text."""
+    return rows.select("user_id", F.col(text_col).alias("payload"))
