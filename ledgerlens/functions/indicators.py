@@ -29,7 +29,8 @@ def cell_amount(t: str, d: str, amount_col: str = "transaction_amount") -> Colum
 
 def mean_of(total: Column, count: Column) -> Column:
     """Mean of a cell as Spark's ``avg`` gives it for ``decimal(18,2)``:
-    the quotient rounded half-up to 6 places."""
+    the quotient of the ``decimal(28,2)`` total by the count, rounded half-up
+    to 6 places."""
     return F.when(
         count > 0, (total.cast(SUM_TYPE) / count.cast("decimal(20,0)")).cast(MEAN_TYPE)
     )
@@ -49,12 +50,49 @@ def finish_float(value: Column) -> Column:
     return F.coalesce(value, F.lit(0.0)).cast("float")
 
 
-def snapshot_aggregates(spec: IndicatorSpec) -> list[Column]:
-    """One aggregate per cell statistic, named as the snapshot job names them."""
+# Cents are summed as two 64-bit halves: sums of longs stay in fast generated
+# code, where a decimal(28,2) sum would use arbitrary-precision arithmetic. Both
+# halves are below 2^31 in size, so neither sum overflows before 2^32 rows.
+_HALF = 31
+
+
+def cents_halves(amount: Column) -> tuple[Column, Column]:
+    """``(hi, lo)`` with ``cents = hi * 2^31 + lo`` and ``0 <= lo < 2^31``."""
+    cents = (amount * F.lit(100)).cast("bigint")
+    return F.shiftright(cents, _HALF), cents.bitwiseAND(F.lit((1 << _HALF) - 1))
+
+
+def total_from_halves(hi_sum: Column, lo_sum: Column) -> Column:
+    """The exact total, as ``decimal(38,2)``, from summed halves."""
+    cents = hi_sum.cast("decimal(38,0)") * F.lit(1 << _HALF).cast("decimal(38,0)") + lo_sum.cast("decimal(38,0)")
+    return (cents * F.lit(0.01).cast("decimal(2,2)")).cast("decimal(38,2)")
+
+
+def cell_partials(spec: IndicatorSpec) -> list[Column]:
+    """Per cell ``i``: summed cent halves ``_hi{i}``/``_lo{i}``, count
+    ``_n{i}``, maximum ``_max{i}`` and minimum ``_min{i}``."""
     out = []
-    names = iter(spec.snapshot_columns())
-    for t, d in spec.cells:
-        a = cell_amount(t, d)
-        for agg in (F.sum(a), F.avg(a), F.max(a), F.min(a)):
-            out.append(agg.alias(next(names)))
+    for i, (t, d) in enumerate(spec.cells):
+        cond = cell_condition(t, d)
+        hi, lo = cents_halves(F.col("transaction_amount"))
+        out += [
+            F.sum(F.when(cond, hi)).alias(f"_hi{i}"),
+            F.sum(F.when(cond, lo)).alias(f"_lo{i}"),
+            F.count(F.when(cond, F.lit(1))).alias(f"_n{i}"),
+            F.max(cell_amount(t, d)).alias(f"_max{i}"),
+            F.min(cell_amount(t, d)).alias(f"_min{i}"),
+        ]
     return out
+
+
+def cell_values(i: int) -> dict[str, Column]:
+    """Sum, average, maximum and minimum of cell ``i`` from its partials,
+    before zero-fill and rounding (null when the cell is empty)."""
+    n = F.col(f"_n{i}")
+    total = F.when(n > 0, total_from_halves(F.col(f"_hi{i}"), F.col(f"_lo{i}")))
+    return {
+        "sum": total,
+        "avg": mean_of(total.try_cast(SUM_TYPE), n),
+        "max": F.col(f"_max{i}"),
+        "min": F.col(f"_min{i}"),
+    }
