@@ -20,12 +20,24 @@ def parse_messages_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message with its reject reason (null when valid) and whether its
-    time is in the rolling job's format."""
-    return P.validate(read_messages(spark, data_dir))
+    time is in the rolling job's format.
+
+    The valid rows are written as the clean transaction table and the rest,
+    with their text and reason, as the quarantine (under a new folder of the
+    shared work root); the result is both tables read back.
+    """
+    from ledgerlens.sources.outputs import write_table
+    from ledgerlens.sources.workdir import new_work_dir
+
+    work = new_work_dir(spark, "validated")
+    checked = P.validate(read_messages(spark, data_dir))
+    clean = write_table(P.valid_rows(checked), f"{work}/transactions")
+    quarantine = write_table(checked.filter(F.col("reject_reason").isNotNull()), f"{work}/quarantine")
+    return clean.unionByName(quarantine)
 
 
 def valid_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.valid_rows(validate_messages(spark, data_dir))
+    return P.valid_rows(P.validate(read_messages(spark, data_dir)))
 
 
 def parse_messages_strict(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +68,7 @@ def duplicate_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted and rejected messages per day and reason."""
-    return QR.quarantine_summary(validate_messages(spark, data_dir))
+    return QR.quarantine_summary(P.validate(read_messages(spark, data_dir)))
 
 
 def event_latency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,10 +98,15 @@ def archive_partition_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def transaction_export_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current transactions as six-field JSON message texts."""
+    """Current transactions as six-field JSON message texts, written as one
+    text line per message (the offline form of an unkeyed topic) and read
+    back."""
     from ledgerlens.sources.export import transactions_to_json
+    from ledgerlens.sources.outputs import write_text_lines
+    from ledgerlens.sources.workdir import new_work_dir
 
-    return transactions_to_json(latest_transactions(spark, data_dir))
+    lines = write_text_lines(transactions_to_json(latest_transactions(spark, data_dir)), new_work_dir(spark, "export"))
+    return lines.select(F.col("value"))
 
 
 # Reference SQL (DuckDB, tables as views under their names) stating what the
