@@ -1,7 +1,9 @@
 """Where jobs that write (archives, outputs, stream checkpoints) put files.
 
-On a cluster this is the shared folder named by ``spark.checkpoint.dir``; a
-session without one (a local test run) gets a fresh temporary folder.
+On a cluster this is the shared folder named by ``spark.checkpoint.dir``. A
+local session without one (a test run) gets a fresh temporary folder; a
+cluster session without one is an error, since executors on other machines
+could not see a folder local to the driver.
 """
 
 from __future__ import annotations
@@ -17,7 +19,11 @@ def shared_root(spark: SparkSession) -> str:
     root = sc.getCheckpointDir()
     if root is None:
         configured = spark.conf.get("spark.checkpoint.dir", None)
-        sc.setCheckpointDir(configured or tempfile.mkdtemp(prefix="ledgerlens-"))
+        if not configured:
+            if not sc.master.startswith("local"):
+                raise ValueError("set spark.checkpoint.dir to a folder shared by all executors")
+            configured = tempfile.mkdtemp(prefix="ledgerlens-")
+        sc.setCheckpointDir(configured)
         root = sc.getCheckpointDir()
     return root
 
