@@ -68,23 +68,52 @@ def total_from_halves(hi_sum: Column, lo_sum: Column) -> Column:
     return (cents * F.lit(0.01).cast("decimal(2,2)")).cast("decimal(38,2)")
 
 
+def _sql_text(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def cell_partials(spec: IndicatorSpec) -> list[Column]:
     """Per cell ``i``: summed cent halves ``_hi{i}``/``_lo{i}``, count
-    ``_n{i}``, maximum ``_max{i}`` and minimum ``_min{i}``."""
+    ``_n{i}``, maximum ``_max{i}`` and minimum ``_min{i}``.
+
+    Written as SQL expressions: one call to the JVM per aggregate instead of
+    one per sub-expression.
+    """
     out = []
+    cents = "CAST(transaction_amount * 100 AS BIGINT)"
     for i, (t, d) in enumerate(spec.cells):
-        cond = cell_condition(t, d)
-        hi, lo = cents_halves(F.col("transaction_amount"))
+        cond = (
+            f"transaction_type = {_sql_text(t)} AND dep_or_withdraw = {_sql_text(d)} "
+            "AND transaction_amount IS NOT NULL"
+        )
         out += [
-            F.sum(F.when(cond, hi)).alias(f"_hi{i}"),
-            F.sum(F.when(cond, lo)).alias(f"_lo{i}"),
-            F.count(F.when(cond, F.lit(1))).alias(f"_n{i}"),
-            F.max(cell_amount(t, d)).alias(f"_max{i}"),
-            F.min(cell_amount(t, d)).alias(f"_min{i}"),
+            F.expr(f"sum(CASE WHEN {cond} THEN shiftright({cents}, {_HALF}) END) AS _hi{i}"),
+            F.expr(f"sum(CASE WHEN {cond} THEN {cents} & {(1 << _HALF) - 1} END) AS _lo{i}"),
+            F.expr(f"count(CASE WHEN {cond} THEN 1 END) AS _n{i}"),
+            F.expr(f"max(CASE WHEN {cond} THEN transaction_amount END) AS _max{i}"),
+            F.expr(f"min(CASE WHEN {cond} THEN transaction_amount END) AS _min{i}"),
         ]
     return out
 
 
+def finished_cell_sql(i: int, zero_when: str = "false") -> dict[str, str]:
+    """SQL for the zero-filled, rounded sum, average, maximum and minimum of
+    cell ``i`` from its partials (see :func:`cell_partials`)."""
+    empty = f"({zero_when} OR _n{i} = 0)"
+    total = (
+        f"CAST(CAST(_hi{i} AS DECIMAL(38,0)) * {1 << _HALF} + CAST(_lo{i} AS DECIMAL(38,0)) AS DECIMAL(38,0))"
+        " * CAST(0.01 AS DECIMAL(2,2))"
+    )
+    mean = f"CAST(try_cast({total} AS {SUM_TYPE}) / CAST(_n{i} AS DECIMAL(20,0)) AS {MEAN_TYPE})"
+    zero = f"CAST(0 AS {AMOUNT})"
+    return {
+        "sum": f"CASE WHEN {empty} THEN {zero} ELSE try_cast({total} AS {AMOUNT}) END",
+        "avg": f"CASE WHEN {empty} THEN {zero} ELSE try_cast({mean} AS {AMOUNT}) END",
+        "max": f"CASE WHEN {empty} THEN {zero} ELSE _max{i} END",
+        "min": f"CASE WHEN {empty} THEN {zero} ELSE _min{i} END",
+    }
+
+
 def cell_values(i: int) -> dict[str, Column]:
     """Sum, average, maximum and minimum of cell ``i`` from its partials,
     before zero-fill and rounding (null when the cell is empty)."""

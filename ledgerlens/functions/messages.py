@@ -22,6 +22,8 @@ MESSAGE_FIELDS = (
 )
 
 WHOLE_NUMBER_PATTERN = r"^[+-]?[0-9]+$"
+# A JSON object starts with a brace, after optional white space.
+OBJECT_PATTERN = r"^\s*\{"
 NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
@@ -32,7 +34,7 @@ def parse_json_value(value: Column) -> Column:
 
 def is_json_object(value: Column, parsed: Column) -> Column:
     """True when the message is valid JSON and its top level is an object."""
-    return F.coalesce(parsed.isNotNull() & value.rlike(r"^\s*\{"), F.lit(False))
+    return F.coalesce(parsed.isNotNull() & value.rlike(OBJECT_PATTERN), F.lit(False))
 
 
 def field_text(parsed: Column, name: str) -> Column:

@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions import messages as M
 from ledgerlens.functions.timefmt import (
+    LENIENT_TIME_PATTERN,
+    STRICT_TIME_PATTERN,
     event_time_millis,
     is_strict_text,
     parse_event_time,
@@ -82,36 +84,51 @@ def lenient_fields(value: Column) -> dict[str, Column]:
     }
 
 
+def _lit(text: str) -> str:
+    """A SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def field_texts(df: DataFrame, value_col: str, keep: list[str]) -> DataFrame:
-    """The message as a variant once, then each field's text and presence."""
+    """The message as a variant once, then each field's text and presence.
+
+    Expressions are written in SQL so that each column costs one call to the
+    JVM when the plan is built.
+    """
     j = df.select(*keep, F.col(value_col).alias("_v"), M.parse_json_value(F.col(value_col)).alias("_j"))
-    return j.select(
-        *keep,
-        "_v",
-        M.is_json_object(F.col("_v"), F.col("_j")).alias("_obj"),
-        *[M.field_text(F.col("_j"), n).alias(f"_t_{n}") for n in M.MESSAGE_FIELDS],
-        *[M.has_field(F.col("_j"), n).alias(f"_h_{n}") for n in M.MESSAGE_FIELDS],
-    )
+    exprs = [f"coalesce(_j IS NOT NULL AND _v RLIKE {_lit(M.OBJECT_PATTERN)}, false) AS _obj"]
+    for n in M.MESSAGE_FIELDS:
+        exprs.append(f"try_variant_get(_j, {_lit('$.' + n)}, 'string') AS _t_{n}")
+        exprs.append(f"try_variant_get(_j, {_lit('$.' + n)}, 'variant') IS NOT NULL AS _h_{n}")
+    return j.selectExpr(*[f"`{k}`" for k in keep], "_v", *exprs)
+
+
+def _part(i: int) -> str:
+    return f"coalesce(CAST(try_element_at(_parts, {i}) AS INT), 0)"
 
 
 def _typed(texts: DataFrame, keep: list[str], extra: list[str] = (), amount_text: bool = False) -> DataFrame:
-    ts = F.col("_t_timestamp_str")
-    staged = texts.select(
-        *keep, *extra, *[f"_t_{n}" for n in M.MESSAGE_FIELDS], F.split(ts, "[-: TZ]").alias("_parts")
-    )
-    return staged.select(
-        *keep,
-        *extra,
-        M.to_int32(F.col("_t_user_id")).alias("user_id"),
-        M.to_amount(F.col("_t_transaction_amount")).alias("transaction_amount"),
-        F.col("_t_dep_or_withdraw").alias("dep_or_withdraw"),
-        ts.alias("timestamp_str"),
-        M.to_int32(F.col("_t_transaction_id")).alias("transaction_id"),
-        F.col("_t_transaction_type").alias("transaction_type"),
-        parse_time_parts(ts, F.col("_parts")).alias("event_timestamp"),
-        is_strict_text(ts).alias("_strict_form"),
-        *([F.col("_t_transaction_amount").alias("amount_text")] if amount_text else []),
+    staged = texts.selectExpr(
+        *[f"`{k}`" for k in [*keep, *extra]],
+        *[f"_t_{n}" for n in M.MESSAGE_FIELDS],
+        "split(_t_timestamp_str, '[-: TZ]') AS _parts",
     )
+    whole = _lit(M.WHOLE_NUMBER_PATTERN)
+    number = _lit(M.NUMBER_PATTERN)
+    made = f"try_make_timestamp({', '.join(_part(i) for i in range(1, 7))}, 'UTC')"
+    exprs = [
+        f"CASE WHEN _t_user_id RLIKE {whole} THEN try_cast(_t_user_id AS INT) END AS user_id",
+        f"CASE WHEN _t_transaction_amount RLIKE {number} THEN try_cast(_t_transaction_amount AS DECIMAL(18,2)) END AS transaction_amount",
+        "_t_dep_or_withdraw AS dep_or_withdraw",
+        "_t_timestamp_str AS timestamp_str",
+        f"CASE WHEN _t_transaction_id RLIKE {whole} THEN try_cast(_t_transaction_id AS INT) END AS transaction_id",
+        "_t_transaction_type AS transaction_type",
+        f"CASE WHEN _t_timestamp_str RLIKE {_lit(LENIENT_TIME_PATTERN)} AND {_part(6)} < 60 THEN {made} END AS event_timestamp",
+        f"coalesce(_t_timestamp_str RLIKE {_lit(STRICT_TIME_PATTERN)}, false) AS _strict_form",
+    ]
+    if amount_text:
+        exprs.append("_t_transaction_amount AS amount_text")
+    return staged.selectExpr(*[f"`{k}`" for k in [*keep, *extra]], *exprs)
 
 
 def parse_lenient(
