@@ -45,10 +45,6 @@ def finish_decimal(stat: str, value: Column) -> Column:
     return F.coalesce(value, F.lit(0)).try_cast(AMOUNT)
 
 
-def finish_float(value: Column) -> Column:
-    """Zero-fill an empty cell and narrow to a 32-bit float."""
-    return F.coalesce(value, F.lit(0.0)).cast("float")
-
 
 # Cents are summed as two 64-bit halves: sums of longs stay in fast generated
 # code, where a decimal(28,2) sum would use arbitrary-precision arithmetic. Both
@@ -112,16 +108,3 @@ def finished_cell_sql(i: int, zero_when: str = "false") -> dict[str, str]:
         "max": f"CASE WHEN {empty} THEN {zero} ELSE _max{i} END",
         "min": f"CASE WHEN {empty} THEN {zero} ELSE _min{i} END",
     }
-
-
-def cell_values(i: int) -> dict[str, Column]:
-    """Sum, average, maximum and minimum of cell ``i`` from its partials,
-    before zero-fill and rounding (null when the cell is empty)."""
-    n = F.col(f"_n{i}")
-    total = F.when(n > 0, total_from_halves(F.col(f"_hi{i}"), F.col(f"_lo{i}")))
-    return {
-        "sum": total,
-        "avg": mean_of(total.try_cast(SUM_TYPE), n),
-        "max": F.col(f"_max{i}"),
-        "min": F.col(f"_min{i}"),
-    }

@@ -72,11 +72,6 @@ def parse_event_time(text: Column | str, strict: bool = False) -> Column:
     return F.when(is_strict_text(text), ts) if strict else ts
 
 
-def is_strict_time(text: Column | str) -> Column:
-    """True when the text is in the rolling job's format and names a real instant."""
-    text = F.col(text) if isinstance(text, str) else text
-    return F.coalesce(parse_event_time(text, strict=True).isNotNull(), F.lit(False))
-
 
 def event_time_millis(strict_time: Column | str) -> Column:
     """Epoch milliseconds of a parsed time, 0 when it could not be read."""

@@ -128,7 +128,3 @@ def snapshot_names(spec: IndicatorSpec = DEFAULT_SPEC) -> list[str]:
 
 def rolling_names(spec: IndicatorSpec = DEFAULT_SPEC) -> list[str]:
     return spec.rolling_columns()
-
-
-def ts(value: str) -> str:
-    return f"TIMESTAMP '{value}'"
