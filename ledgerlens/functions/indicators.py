@@ -92,7 +92,32 @@ def cell_partials(spec: IndicatorSpec) -> list[Column]:
     return out
 
 
-def finished_cell_sql(i: int, zero_when: str = "false") -> dict[str, str]:
+def cell_index_sql(spec: IndicatorSpec) -> str:
+    """SQL for the index of a row's cell in ``spec.cells`` (null for untracked
+    categories and unknown amounts): rows can then travel as small integers."""
+    whens = " ".join(
+        f"WHEN transaction_type = {_sql_text(t)} AND dep_or_withdraw = {_sql_text(d)} THEN {i}"
+        for i, (t, d) in enumerate(spec.cells)
+    )
+    return f"CASE WHEN transaction_amount IS NULL THEN NULL {whens} END"
+
+
+def indexed_cell_partials(spec: IndicatorSpec) -> list[Column]:
+    """:func:`cell_partials` for rows reduced to ``_cell`` (see
+    :func:`cell_index_sql`) and ``_cents``; extremes are kept in cents."""
+    out = []
+    for i in range(len(spec.cells)):
+        out += [
+            F.expr(f"sum(CASE WHEN _cell = {i} THEN shiftright(_cents, {_HALF}) END) AS _hi{i}"),
+            F.expr(f"sum(CASE WHEN _cell = {i} THEN _cents & {(1 << _HALF) - 1} END) AS _lo{i}"),
+            F.expr(f"count(CASE WHEN _cell = {i} THEN 1 END) AS _n{i}"),
+            F.expr(f"max(CASE WHEN _cell = {i} THEN _cents END) AS _maxc{i}"),
+            F.expr(f"min(CASE WHEN _cell = {i} THEN _cents END) AS _minc{i}"),
+        ]
+    return out
+
+
+def finished_cell_sql(i: int, zero_when: str = "false", extremes_in_cents: bool = False) -> dict[str, str]:
     """SQL for the zero-filled, rounded sum, average, maximum and minimum of
     cell ``i`` from its partials (see :func:`cell_partials`)."""
     empty = f"({zero_when} OR _n{i} = 0)"
@@ -102,9 +127,14 @@ def finished_cell_sql(i: int, zero_when: str = "false") -> dict[str, str]:
     )
     mean = f"CAST(try_cast({total} AS {SUM_TYPE}) / CAST(_n{i} AS DECIMAL(20,0)) AS {MEAN_TYPE})"
     zero = f"CAST(0 AS {AMOUNT})"
+    if extremes_in_cents:
+        hi = f"CAST(CAST(_maxc{i} AS DECIMAL(20,0)) * CAST(0.01 AS DECIMAL(2,2)) AS {AMOUNT})"
+        lo = f"CAST(CAST(_minc{i} AS DECIMAL(20,0)) * CAST(0.01 AS DECIMAL(2,2)) AS {AMOUNT})"
+    else:
+        hi, lo = f"_max{i}", f"_min{i}"
     return {
         "sum": f"CASE WHEN {empty} THEN {zero} ELSE try_cast({total} AS {AMOUNT}) END",
         "avg": f"CASE WHEN {empty} THEN {zero} ELSE try_cast({mean} AS {AMOUNT}) END",
-        "max": f"CASE WHEN {empty} THEN {zero} ELSE _max{i} END",
-        "min": f"CASE WHEN {empty} THEN {zero} ELSE _min{i} END",
+        "max": f"CASE WHEN {empty} THEN {zero} ELSE {hi} END",
+        "min": f"CASE WHEN {empty} THEN {zero} ELSE {lo} END",
     }
