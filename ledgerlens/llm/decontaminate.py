@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlens.llm.fm_index import FMIndex
-from ledgerlens.llm.text import NOT_ALPHANUMERIC, row_chunks, words
+from ledgerlens.llm.text import NOT_ALPHANUMERIC, numbered, row_chunks, words
 
 SHARD_WORDS = 1 << 20
 RESULT = "contamination"
@@ -59,7 +59,7 @@ def _search_shard(found: list, windows: Windows) -> list[dict]:
         return []
     lengths = np.array([len(h) for h in found])
     starts = np.cumsum(lengths + 1) - lengths - 1
-    vocabulary, ids = np.unique(np.concatenate(found), return_inverse=True)
+    vocabulary, ids = numbered(np.concatenate(found))
     # Each document ends in a symbol of its own, the last one in 0.
     symbols = np.zeros(int(lengths.sum()) + n, np.int64)
     inside = np.ones(len(symbols), bool)
@@ -112,8 +112,8 @@ def _mark(batches: Iterator[pa.RecordBatch], text: str, windows: Windows) -> Ite
 
     held, found, total = [], [], 0
     for batch in batches:
-        for part in row_chunks(batch, text):
-            hashes, offsets = words(part.column(part.schema.get_field_index(text)), NOT_ALPHANUMERIC)
+        for part in row_chunks(batch, text, 1 << 19):
+            hashes, offsets, *_ = words(part.column(part.schema.get_field_index(text)), NOT_ALPHANUMERIC)
             held.append(part)
             found += np.split(hashes, offsets[1:-1])
             total += len(hashes)

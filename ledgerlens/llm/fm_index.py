@@ -56,7 +56,7 @@ class FMIndex:
         order = suffix_array(symbols)
         counts = np.bincount(symbols)
         kept = order % SAMPLE == 0
-        return cls(WaveletMatrix.build(symbols[order - 1]), np.cumsum(counts) - counts, BitPlane.pack(kept), order[kept])
+        return cls(WaveletMatrix.build(symbols.astype(np.uint32)[order - 1]), np.cumsum(counts) - counts, BitPlane.pack(kept), order[kept])
 
     def search(self, patterns: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ranges of sorted suffixes that begin with each pattern.

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.shuffles import connected_components, salted_join
-from ledgerlens.llm.text import NOT_ALPHANUMERIC, mix, row_chunks, shingles, words
+from ledgerlens.llm.text import NOT_ALPHANUMERIC, Words, mix, row_chunks, shingles, words
 
 TILE = 1024
 
@@ -31,8 +31,9 @@ def bands_and_rows(similarity: float, recall: float, most_hashes: int = 128) ->
     raise ValueError("no band and row counts reach this recall")
 
 
-def _distinct(grams: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _distinct(found: Words) -> tuple[np.ndarray, np.ndarray]:
     """The n-grams of each row without repeats, and the row of each."""
+    grams, offsets = found.hashes, found.offsets
     row = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
     order = np.lexsort((grams, row))
     grams, row = grams[order], row[order]
@@ -47,7 +48,7 @@ def _sign(batches: Iterator[pa.RecordBatch], size: int, bands: int, rows: int) -
     factors = rng.integers(1, 1 << 32, bands * rows, np.uint32) | np.uint32(1)
     for batch in batches:
         for part in row_chunks(batch, "text", 1 << 19):
-            grams, row = _distinct(*shingles(words(part.column("text"), NOT_ALPHANUMERIC), size))
+            grams, row = _distinct(shingles(words(part.column("text"), NOT_ALPHANUMERIC), size))
             if not len(grams):
                 continue
             first = np.flatnonzero(np.diff(row, prepend=-1))
@@ -83,7 +84,7 @@ def _compare(group: pa.Table, size: int, similarity: float) -> pa.Table:
     group = group.sort_by("doc_id")
     weight, side = group.column("copies").to_numpy(), group.column("side").to_numpy()
     across = group.column("first_block")[0].as_py() != group.column("second_block")[0].as_py()
-    parts = [_distinct(*shingles(words(p.column("text"), NOT_ALPHANUMERIC), size)) for b in group.to_batches() for p in row_chunks(b, "text")]
+    parts = [_distinct(shingles(words(p.column("text"), NOT_ALPHANUMERIC), size)) for b in group.to_batches() for p in row_chunks(b, "text")]
     # row_chunks keeps the order of rows, so each part's rows follow those before it.
     counts = [p.num_rows for b in group.to_batches() for p in row_chunks(b, "text")]
     starts = np.cumsum([0, *counts])

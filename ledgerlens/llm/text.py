@@ -1,7 +1,7 @@
 """Words of Arrow text columns as 64-bit hashes, without a Python loop per word.
 
 A word is a maximal run of bytes outside a set of ASCII separators, with A-Z
-lower-cased. Bytes of non-ASCII characters always belong to words. Two
+in lower case if asked. Bytes of non-ASCII characters always belong to words. Two
 different words share a hash with a probability of about 2^-64.
 """
 
@@ -25,6 +25,8 @@ _LOWER[0x41:0x5B] += 0x20
 class Words(NamedTuple):
     hashes: np.ndarray  # one uint64 per word, in text order
     offsets: np.ndarray  # words of row i are offsets[i]:offsets[i + 1]
+    starts: np.ndarray | None = None  # where each word begins in the bytes of all rows
+    lengths: np.ndarray | None = None  # bytes of each word
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -58,10 +60,10 @@ def row_chunks(batch: pa.RecordBatch, text: str, max_bytes: int = 2 << 20) -> It
         lo = hi
 
 
-def words(texts: pa.Array, separators: bytes) -> Words:
+def words(texts: pa.Array, separators: bytes, lower: bool = True) -> Words:
     data, rows = text_bytes(texts)
     if not len(data):
-        return Words(np.empty(0, np.uint64), np.zeros(len(rows), np.int64))
+        return Words(np.empty(0, np.uint64), np.zeros(len(rows), np.int64), *[np.empty(0, np.int64)] * 2)
     member = np.ones(256, bool)
     member[list(separators)] = False
     inside = member[data]
@@ -75,18 +77,18 @@ def words(texts: pa.Array, separators: bytes) -> Words:
     starts = np.flatnonzero(first)
     lengths = np.flatnonzero(last) + 1 - starts
     if not len(starts):
-        return Words(np.empty(0, np.uint64), np.zeros(len(rows), np.int64))
+        return Words(np.empty(0, np.uint64), np.zeros(len(rows), np.int64), *[np.empty(0, np.int64)] * 2)
     at = np.cumsum(lengths) - lengths
-    letters = _LOWER[data[inside]].astype(np.uint64) + np.uint64(1)
+    letters = (_LOWER[data[inside]] if lower else data[inside]).astype(np.uint64) + np.uint64(1)
     place = np.arange(len(letters)) - np.repeat(at, lengths)
     powers = np.cumprod(np.full(int(lengths.max()), _BASE, np.uint64))
     hashes = mix(np.add.reduceat(letters * powers[place], at) + lengths.astype(np.uint64))
-    return Words(hashes, np.searchsorted(starts, rows))
+    return Words(hashes, np.searchsorted(starts, rows), starts, lengths)
 
 
 def shingles(found: Words, size: int) -> Words:
     """Hashes of every ``size`` consecutive words of a row; a row of fewer words, but not none, is one shingle."""
-    hashes, offsets = found
+    hashes, offsets = found.hashes, found.offsets
     counts = np.diff(offsets)
     n = np.where(counts >= size, counts - size + 1, np.minimum(counts, 1))
     out_offsets = np.concatenate(([0], np.cumsum(n)))
@@ -99,3 +101,13 @@ def shingles(found: Words, size: int) -> Words:
     for k in range(size):
         out = mix(out * _BASE + np.where(starts + k < ends, padded[starts + k], np.uint64(0)) + np.uint64(1))
     return Words(out, out_offsets)
+
+
+def numbered(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct hashes, ascending, and each hash's place among them."""
+    encoded = pa.array(hashes).dictionary_encode()
+    distinct = encoded.dictionary.to_numpy()
+    order = np.argsort(distinct)
+    place = np.empty(len(order), np.int64)
+    place[order] = np.arange(len(order))
+    return distinct[order], place[encoded.indices.to_numpy()]

@@ -56,7 +56,7 @@ class WaveletMatrix:
         for level in reversed(range(width)):
             bits = (rest >> rest.dtype.type(level)) & rest.dtype.type(1) != 0
             planes.append(BitPlane.pack(bits))
-            rest = np.concatenate((rest[~bits], rest[bits]))
+            rest = np.concatenate((rest.take(np.flatnonzero(~bits)), rest.take(np.flatnonzero(bits))))
         return cls(planes, len(symbols))
 
     def to_bytes(self) -> bytes:
@@ -74,8 +74,8 @@ class WaveletMatrix:
         for level, plane in enumerate(reversed(self.planes)):
             bits = plane.bits()
             back = np.empty_like(out)
-            back[~bits] = out[: plane.zeros]
-            back[bits] = out[plane.zeros :] | np.uint32(1 << level)
+            back[np.flatnonzero(~bits)] = out[: plane.zeros]
+            back[np.flatnonzero(bits)] = out[plane.zeros :] | np.uint32(1 << level)
             out = back
         return out
 
