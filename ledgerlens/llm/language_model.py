@@ -21,6 +21,9 @@ from ledgerlens.llm.text import SPACES, row_chunks, text_bytes, words
 from ledgerlens.sources.workdir import new_work_dir
 
 BLOCK_BYTES = 32 << 20
+PART_BYTES = 1 << 19  # texts worked on at a time; temporary arrays take some fifty times as much
+SENT_ROWS = 1 << 16
+MERGED_KEYS = 1 << 20
 # Byte contexts of two bytes and more are weighed in groups by their two nearest bytes.
 SPLIT = 2
 GROUPS = 64
@@ -31,7 +34,7 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held, size = [], 0
 
     def block() -> pa.RecordBatch:
-        data = b"".join(d.tobytes() for d, _, _, _ in held)
+        data = np.concatenate([d for d, _, _, _ in held])
         row = {
             "block": number,
             "keys": [k for _, _, keys, _ in held for k in keys],
@@ -60,7 +63,7 @@ def _parts(row: dict) -> Iterator[tuple[int, int, pa.Array]]:
     offsets = np.concatenate(([0], np.cumsum(row["sizes"], dtype=np.int64)))
     texts = pa.Array.from_buffers(pa.large_string(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.decompress(row["texts"], row["n_bytes"], "zstd")])
     at = 0
-    for part in row_chunks(pa.record_batch([texts], ["text"]), "text"):
+    for part in row_chunks(pa.record_batch([texts], ["text"]), "text", PART_BYTES):
         for lo in range(0, part.num_rows, 1 << 15):
             some = part.column("text").slice(lo, 1 << 15)
             yield at, at + len(some), some
@@ -96,9 +99,15 @@ def _block_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                         first = np.flatnonzero(np.diff(own >> 1, prepend=-1))
                         keys.append((own[first] >> 1) ^ sign)
                         counts.append(np.add.reduceat(own & 1, first))
+                if sum(map(len, keys[1:])) > MERGED_KEYS:
+                    own, n_trained = _counted(np.concatenate(keys), np.concatenate(counts))
+                    keys, counts = [own], [n_trained]
             if keys:
                 own, n_trained = _counted(np.concatenate(keys), np.concatenate(counts))
-                yield pa.record_batch([pa.array(np.full(len(own), row["block"])), pa.array(own), pa.array(n_trained)], ["block", "key", "n"])
+                del keys, counts
+                for k in range(0, len(own), SENT_ROWS):
+                    some = own[k : k + SENT_ROWS]
+                    yield pa.record_batch([pa.array(np.full(len(some), row["block"])), pa.array(some), pa.array(n_trained[k : k + SENT_ROWS])], ["block", "key", "n"])
 
 
 def _roots(group: pa.Table) -> pa.Table:
