@@ -70,7 +70,8 @@ def find_licenses(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES,
     lower case with one space for anything but letters and digits. Twice the
     distinct bigrams that it shares with a template, divided by the bigrams of
     both, repeats included, is the coefficient. With sizes m <= n it is 2m / (m + n)
-    at most, so a passage is only compared with templates of nearly its size.
+    at most, so a passage is only compared with templates of nearly its size, and only
+    if it has one of a few of the template's bigrams, without which no match is possible.
 
     Each passage counts for its best template, of equally good ones the first by
     name. Null and empty texts, and passages of one word, match nothing; repeated
@@ -79,6 +80,9 @@ def find_licenses(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES,
     known = docs.sparkSession.createDataFrame(templates, "license string, template string").select("license", _words(F.col("template")).alias("template"))
     known = known.select("license", _bigrams(F.col("template")).alias("wanted"), (F.size("template") - 1).alias("m"))
     share = dice / (2 - dice)
+    # A match shares m * share bigrams or more, so it has one of any set that leaves out fewer than those.
+    needed = F.ceil(F.col("m") * share - 1e-9).cast("int")
+    known = known.withColumn("some", F.slice("wanted", F.lit(1), F.greatest(F.size("wanted") - needed + 1, F.lit(1))))
     # One row for each size that a template allows: a few hundred.
     sizes = F.broadcast(known.withColumn("n", F.explode(F.sequence(F.ceil(F.col("m") * share).cast("int"), F.floor(F.col("m") / share).cast("int")))))
 
@@ -88,7 +92,8 @@ def find_licenses(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES,
     cut = cut.select("doc_id", F.trim(F.translate("passage", "\n", " ")).alias("passage"))
     sized = cut.withColumn("n", F.length("passage") - F.length(F.replace("passage", F.lit(" "), F.lit(""))))
     common = F.size(F.array_intersect(_bigrams(F.split("passage", " ")), "wanted"))
-    matched = sized.join(sizes, "n").withColumn("dice", 2 * common / (F.col("n") + F.col("m"))).where(F.col("dice") >= dice)
+    likely = sized.join(sizes, "n").where(F.exists("some", lambda pair: F.contains(F.col("passage"), pair)))
+    matched = likely.withColumn("dice", 2 * common / (F.col("n") + F.col("m"))).where(F.col("dice") >= dice)
     best = matched.groupBy("doc_id", "passage").agg(F.min(F.struct((-F.col("dice")).alias("less"), "license")).alias("best"))
     return (
         best.groupBy("doc_id", "best.license")
