@@ -15,13 +15,15 @@ from pyspark.sql import functions as F
 from ledgerlens.spec import to_utc
 
 _D = "[0-9]{1,2}"
+# "$" alone also matches before a final line break.
+_END = "$(?![^0])"
 # Accepted event-time text: Y-M-D h:m:s with one- or two-digit fields, the same
 # with a T and an optional Z, or the date alone.
 LENIENT_TIME_PATTERN = (
-    rf"^[0-9]{{4}}-{_D}-{_D}( {_D}:{_D}:{_D}|T{_D}:{_D}:{_D}Z?)?$"
+    rf"^[0-9]{{4}}-{_D}-{_D}( {_D}:{_D}:{_D}|T{_D}:{_D}:{_D}Z?)?{_END}"
 )
 # The rolling job's format: Y-M-D h:m:s with a space and no zone.
-STRICT_TIME_PATTERN = rf"^[0-9]{{4}}-{_D}-{_D} {_D}:{_D}:{_D}$"
+STRICT_TIME_PATTERN = rf"^[0-9]{{4}}-{_D}-{_D} {_D}:{_D}:{_D}{_END}"
 
 
 def _part(parts: Column, i: int) -> Column:

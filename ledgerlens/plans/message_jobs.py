@@ -3,7 +3,7 @@ versions and quality reports. Each takes ``(spark, data_dir)``."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import parse as P
@@ -204,3 +204,26 @@ FROM (
   SELECT 'archive_raw', dt, user_id, event_timestamp FROM {Q.parsed('archive_raw', 'raw_json', 'dt, raw_json')}
 ) GROUP BY source, dt
 """
+
+
+TOPIC_ARRIVAL_ORDER_SQL = """
+SELECT row_number() OVER (ORDER BY msg_time, msg_partition, msg_offset, encode(msg_value) NULLS FIRST) AS arrival_no,
+       msg_partition, msg_offset, msg_time, msg_value
+FROM txn_messages
+"""
+
+
+def topic_arrival_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number all messages 1, 2, 3, ... by arrival time, then partition, offset
+    and text, from what a topic itself delivers.
+
+    Messages are ranked within each minute; a table with one row per minute says
+    how many came before.
+    """
+    minute = F.floor(F.unix_micros("msg_time") / F.lit(60_000_000))
+    sent = read_messages(spark, data_dir).select("msg_partition", "msg_offset", "msg_time", "msg_value", minute.alias("minute"))
+    earlier = F.sum("n").over(Window.orderBy("minute").rowsBetween(Window.unboundedPreceding, -1))
+    counts = sent.groupBy("minute").agg(F.count("*").alias("n")).select("minute", F.coalesce(earlier, F.lit(0)).alias("earlier"))
+    order = Window.partitionBy("minute").orderBy("msg_time", "msg_partition", "msg_offset", F.col("msg_value").asc_nulls_first())
+    ranked = sent.withColumn("rank", F.row_number().over(order)).join(counts, "minute")
+    return ranked.select((F.col("earlier") + F.col("rank")).alias("arrival_no"), "msg_partition", "msg_offset", "msg_time", "msg_value")
