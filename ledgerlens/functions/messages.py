@@ -27,9 +27,17 @@ OBJECT_PATTERN = r"^\s*\{"
 NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
+# Where a parsed message stands in its variant.
+MESSAGE_PATH = "$[0]"
+
+
 def parse_json_value(value: Column) -> Column:
-    """The message as a variant, or null when it is not valid JSON."""
-    return F.try_parse_json(value)
+    """The message as the first element of a variant, or null when it is not valid JSON.
+
+    The parser stops after the first whole value. Inside an array it has to read on
+    to the end, so text after the message makes it fail.
+    """
+    return F.try_parse_json(F.concat(F.lit("["), value, F.lit("]")))
 
 
 def is_json_object(value: Column, parsed: Column) -> Column:
@@ -39,12 +47,12 @@ def is_json_object(value: Column, parsed: Column) -> Column:
 
 def field_text(parsed: Column, name: str) -> Column:
     """A field as text; null when missing or JSON null."""
-    return F.try_variant_get(parsed, f"$.{name}", "string")
+    return F.try_variant_get(parsed, f"{MESSAGE_PATH}.{name}", "string")
 
 
 def has_field(parsed: Column, name: str) -> Column:
     """True when the key is present, even with a JSON null value."""
-    return F.try_variant_get(parsed, f"$.{name}", "variant").isNotNull()
+    return F.try_variant_get(parsed, f"{MESSAGE_PATH}.{name}", "variant").isNotNull()
 
 
 def to_int32(text: Column) -> Column:

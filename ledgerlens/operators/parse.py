@@ -98,8 +98,8 @@ def field_texts(df: DataFrame, value_col: str, keep: list[str]) -> DataFrame:
     j = df.select(*keep, F.col(value_col).alias("_v"), M.parse_json_value(F.col(value_col)).alias("_j"))
     exprs = [f"coalesce(_j IS NOT NULL AND _v RLIKE {_lit(M.OBJECT_PATTERN)}, false) AS _obj"]
     for n in M.MESSAGE_FIELDS:
-        exprs.append(f"try_variant_get(_j, {_lit('$.' + n)}, 'string') AS _t_{n}")
-        exprs.append(f"try_variant_get(_j, {_lit('$.' + n)}, 'variant') IS NOT NULL AS _h_{n}")
+        exprs.append(f"try_variant_get(_j, {_lit(f'{M.MESSAGE_PATH}.{n}')}, 'string') AS _t_{n}")
+        exprs.append(f"try_variant_get(_j, {_lit(f'{M.MESSAGE_PATH}.{n}')}, 'variant') IS NOT NULL AS _h_{n}")
     return j.selectExpr(*[f"`{k}`" for k in keep], "_v", *exprs)
 
 
