@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 MESSAGES = "txn_messages"
 TYPED_ARCHIVE = "archive_typed"
 RAW_ARCHIVE = "archive_raw"
+LOOKUP_POINTS = "lookup_points"
 
 MESSAGE_SCHEMA = T.StructType(
     [
@@ -56,6 +57,15 @@ RAW_ARCHIVE_SCHEMA = T.StructType(
     ]
 )
 
+# Moments at which a user's indicators are asked for.
+LOOKUP_POINT_SCHEMA = T.StructType(
+    [
+        T.StructField("point_id", T.LongType()),
+        T.StructField("user_id", T.IntegerType()),
+        T.StructField("point_time", T.TimestampType()),
+    ]
+)
+
 
 def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
@@ -92,6 +102,10 @@ def read_raw_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, RAW_ARCHIVE, RAW_ARCHIVE_SCHEMA)
 
 
+def read_lookup_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, LOOKUP_POINTS, LOOKUP_POINT_SCHEMA)
+
+
 def read_or_empty(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet", **options: str) -> DataFrame:
     """Read a table, or an empty one when the location does not exist.
 

@@ -10,7 +10,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ("txn_messages", "archive_typed", "archive_raw")
+TABLES = ("txn_messages", "archive_typed", "archive_raw", "lookup_points")
 
 
 def data_dir(scale: str) -> str:
