@@ -17,25 +17,6 @@ SUM_TYPE = "decimal(28,2)"
 MEAN_TYPE = "decimal(22,6)"
 
 
-def cell_condition(t: str, d: str, type_col: str = "transaction_type", dir_col: str = "dep_or_withdraw", amount_col: str = "transaction_amount") -> Column:
-    """Rows of one cell: exact type and direction text and a known amount."""
-    return (F.col(type_col) == F.lit(t)) & (F.col(dir_col) == F.lit(d)) & F.col(amount_col).isNotNull()
-
-
-def cell_amount(t: str, d: str, amount_col: str = "transaction_amount") -> Column:
-    """The amount when the row belongs to the cell, else null."""
-    return F.when(cell_condition(t, d, amount_col=amount_col), F.col(amount_col))
-
-
-def mean_of(total: Column, count: Column) -> Column:
-    """Mean of a cell as Spark's ``avg`` gives it for ``decimal(18,2)``:
-    the quotient of the ``decimal(28,2)`` total by the count, rounded half-up
-    to 6 places."""
-    return F.when(
-        count > 0, (total.cast(SUM_TYPE) / count.cast("decimal(20,0)")).cast(MEAN_TYPE)
-    )
-
-
 def finish_decimal(stat: str, value: Column) -> Column:
     """Zero-fill an empty cell, then round half-up to cents.
 
@@ -52,18 +33,6 @@ def finish_decimal(stat: str, value: Column) -> Column:
 _HALF = 31
 
 
-def cents_halves(amount: Column) -> tuple[Column, Column]:
-    """``(hi, lo)`` with ``cents = hi * 2^31 + lo`` and ``0 <= lo < 2^31``."""
-    cents = (amount * F.lit(100)).cast("bigint")
-    return F.shiftright(cents, _HALF), cents.bitwiseAND(F.lit((1 << _HALF) - 1))
-
-
-def total_from_halves(hi_sum: Column, lo_sum: Column) -> Column:
-    """The exact total, as ``decimal(38,2)``, from summed halves."""
-    cents = hi_sum.cast("decimal(38,0)") * F.lit(1 << _HALF).cast("decimal(38,0)") + lo_sum.cast("decimal(38,0)")
-    return (cents * F.lit(0.01).cast("decimal(2,2)")).cast("decimal(38,2)")
-
-
 def _sql_text(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
@@ -102,19 +71,22 @@ def cell_index_sql(spec: IndicatorSpec) -> str:
     return f"CASE WHEN transaction_amount IS NULL THEN NULL {whens} END"
 
 
+def indexed_partials(i: int, condition: str) -> list[Column]:
+    """The partial statistics of the ``_cents`` that meet a condition, named as
+    cell ``i``; extremes are kept in cents."""
+    return [
+        F.expr(f"sum(CASE WHEN {condition} THEN shiftright(_cents, {_HALF}) END) AS _hi{i}"),
+        F.expr(f"sum(CASE WHEN {condition} THEN _cents & {(1 << _HALF) - 1} END) AS _lo{i}"),
+        F.expr(f"count(CASE WHEN {condition} THEN 1 END) AS _n{i}"),
+        F.expr(f"max(CASE WHEN {condition} THEN _cents END) AS _maxc{i}"),
+        F.expr(f"min(CASE WHEN {condition} THEN _cents END) AS _minc{i}"),
+    ]
+
+
 def indexed_cell_partials(spec: IndicatorSpec) -> list[Column]:
     """:func:`cell_partials` for rows reduced to ``_cell`` (see
-    :func:`cell_index_sql`) and ``_cents``; extremes are kept in cents."""
-    out = []
-    for i in range(len(spec.cells)):
-        out += [
-            F.expr(f"sum(CASE WHEN _cell = {i} THEN shiftright(_cents, {_HALF}) END) AS _hi{i}"),
-            F.expr(f"sum(CASE WHEN _cell = {i} THEN _cents & {(1 << _HALF) - 1} END) AS _lo{i}"),
-            F.expr(f"count(CASE WHEN _cell = {i} THEN 1 END) AS _n{i}"),
-            F.expr(f"max(CASE WHEN _cell = {i} THEN _cents END) AS _maxc{i}"),
-            F.expr(f"min(CASE WHEN _cell = {i} THEN _cents END) AS _minc{i}"),
-        ]
-    return out
+    :func:`cell_index_sql`) and ``_cents``."""
+    return [part for i in range(len(spec.cells)) for part in indexed_partials(i, f"_cell = {i}")]
 
 
 def finished_cell_sql(i: int, zero_when: str = "false", extremes_in_cents: bool = False) -> dict[str, str]:

@@ -40,21 +40,11 @@ def parse_json_value(value: Column) -> Column:
     return F.try_parse_json(F.concat(F.lit("["), value, F.lit("]")))
 
 
-def is_json_object(value: Column, parsed: Column) -> Column:
-    """True when the message is valid JSON and its top level is an object."""
-    return F.coalesce(parsed.isNotNull() & value.rlike(OBJECT_PATTERN), F.lit(False))
-
-
 def field_text(parsed: Column, name: str) -> Column:
     """A field as text; null when missing or JSON null."""
     return F.try_variant_get(parsed, f"{MESSAGE_PATH}.{name}", "string")
 
 
-def has_field(parsed: Column, name: str) -> Column:
-    """True when the key is present, even with a JSON null value."""
-    return F.try_variant_get(parsed, f"{MESSAGE_PATH}.{name}", "variant").isNotNull()
-
-
 def to_int32(text: Column) -> Column:
     """Text as a 32-bit whole number; null for fractions, words or overflow."""
     return F.when(text.rlike(WHOLE_NUMBER_PATTERN), text.try_cast("int"))

@@ -183,13 +183,6 @@ def valid_rows(validated: DataFrame) -> DataFrame:
     return validated.filter(F.col("reject_reason").isNull())
 
 
-def rejected_rows(validated: DataFrame) -> DataFrame:
-    """The quarantine: rejected messages with their text and reason."""
-    return validated.filter(F.col("reject_reason").isNotNull()).select(
-        "msg_seq", "msg_time", "msg_value", "reject_reason"
-    )
-
-
 def strict_rows(messages: DataFrame, keep: tuple[str, ...] = ("msg_seq",)) -> DataFrame:
     """Every message with ``strict_ok`` and the strict reader's columns
     (``dt`` is the UTC date of ``msg_time``).
@@ -266,10 +259,3 @@ def event_time_report(messages: DataFrame) -> DataFrame:
         strict.alias("strict_time"),
         event_time_millis(strict).alias("event_time_millis"),
     )
-
-
-def key_payload(rows: DataFrame, text_col: str = "raw_json") -> DataFrame:
-    """Reduce rows to ``(user_id, payload)``: the keyed form in which history
-    and live messages enter per-user state, the payload being the original
-    message text."""
-    return rows.select("user_id", F.col(text_col).alias("payload"))
