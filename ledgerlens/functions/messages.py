@@ -31,13 +31,21 @@ NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 MESSAGE_PATH = "$[0]"
 
 
+# Where a message may hold more than one value: a brace closes before a comma or a bracket.
+SEVERAL_VALUES_PATTERN = r"\}\s*[,\]]"
+
+
 def parse_json_value(value: Column) -> Column:
-    """The message as the first element of a variant, or null when it is not valid JSON.
+    """The message as the first element of a variant, or null when it is not one valid JSON value.
 
     The parser stops after the first whole value. Inside an array it has to read on
-    to the end, so text after the message makes it fail.
+    to the end, so text after the message makes it fail, unless that text is a
+    further element or closes the array. Neither can stand inside an object, so
+    the few messages that may have such text are parsed as a field too.
     """
-    return F.try_parse_json(F.concat(F.lit("["), value, F.lit("]")))
+    as_field = F.try_parse_json(F.concat(F.lit('{"m":'), value, F.lit("}")))
+    whole = ~value.rlike(SEVERAL_VALUES_PATTERN) | as_field.isNotNull()
+    return F.when(whole, F.try_parse_json(F.concat(F.lit("["), value, F.lit("]"))))
 
 
 def field_text(parsed: Column, name: str) -> Column:

@@ -106,3 +106,11 @@ def test_export_reads_back(spark, validated):
     want = sorted((r["user_id"], r["transaction_id"], r["transaction_amount"], r["transaction_type"], r["dep_or_withdraw"], r["event_timestamp"]) for r in valid)
     got = sorted((r["user_id"], r["transaction_id"], r["transaction_amount"], r["transaction_type"], r["dep_or_withdraw"], r["event_timestamp"]) for r in back)
     assert got == want
+
+
+@pytest.mark.parametrize("after", ["", " ", "\n", " junk", "{}", "}", ', {"user_id": 2}', "] junk", '],[{"a": 1}', ',"x": {"a": 1}', '},"x":{"a": 1}'])
+def test_only_white_space_may_follow_the_object(spark, after):
+    # Made-up message, followed by more text; its memo looks like the end of an object in a list.
+    message = '{"user_id": 1, "memo": "a}, b}]", "more": [{"a": 1}, {"b": [2]}]}'
+    row = P.parse_lenient(spark.createDataFrame([(1, None, message + after)], "msg_seq bigint, msg_time timestamp, msg_value string")).first()
+    assert row.user_id == (1 if not after.strip() else None)
