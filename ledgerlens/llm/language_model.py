@@ -24,9 +24,11 @@ BLOCK_BYTES = 32 << 20
 PART_BYTES = 1 << 19  # texts worked on at a time; temporary arrays take some fifty times as much
 SENT_ROWS = 1 << 16
 MERGED_KEYS = 1 << 20
-# Byte contexts of two bytes and more are weighed in groups by their two nearest bytes.
+# Byte contexts of two bytes and more are weighed in groups by their two nearest bytes,
+# in more groups the more there are.
 SPLIT = 2
 GROUPS = 64
+GROUP_KEYS = 1 << 17
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -179,12 +181,12 @@ def score_documents(docs: DataFrame, train: Column, text: str = "text", key: str
     asked = blocks.mapInArrow(_block_keys, "block bigint, key bigint, n bigint")
     asked.groupBy("key").agg(F.sum("n").alias("n")).write.parquet(f"{work}/counts")
     counts = spark.read.schema("key bigint, n bigint").parquet(f"{work}/counts")
-    known = counts.where("key < 0").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
+    known = counts.agg(F.expr("coalesce(sum(n) FILTER (WHERE key < 0), 0)"), F.expr("count_if(key < 0 AND n > 0)"), F.expr("count_if(key >= 0)")).first()
     ends = blocks.agg(F.coalesce(F.sum(F.size(F.filter("trained", lambda t: t))), F.lit(0))).first()[0]
     n_tokens, n_distinct = known[0] + ends, known[1] + (ends > 0)
 
     context = F.shiftright("key", 8).bitwiseAND(F.lit((1 << 8 * SPLIT) - 1))
-    grams = counts.where("key >= 0").withColumn("part", F.pmod(F.xxhash64(context), F.lit(GROUPS)))
+    grams = counts.where("key >= 0").withColumn("part", F.pmod(F.xxhash64(context), F.lit(max(GROUPS, known[2] // GROUP_KEYS))))
     # Nodes of two context bytes: at most 2^24 whatever the corpus, and some ten thousand in practice.
     roots = grams.where("n > 0").groupBy("part").applyInArrow(_roots, "node bigint, zeros double, ones double, weighted double").toArrow()
     roots = tree.Level(*(roots.column(c).to_numpy() for c in ("node", "zeros", "ones", "weighted")), np.ones(roots.num_rows))
