@@ -37,8 +37,3 @@ def publish_to_topic(messages: DataFrame, bootstrap_servers: str, topic: str, **
         .options(**options)
         .save()
     )
-
-
-def write_text_lines(messages: DataFrame, path: str) -> None:
-    """Write one text line per message, the offline stand-in for a topic."""
-    messages.select("value").write.mode("overwrite").text(path)
