@@ -89,7 +89,7 @@ def find_licenses(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES,
     lined = F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}\n]+", " ")
     passages = F.array_distinct(F.concat(F.split("lined", "\n"), F.split("lined", r"\n ?\n"), F.array("lined")))
     cut = docs.select(F.col(key).alias("doc_id"), lined.alias("lined")).select("doc_id", F.explode(passages).alias("passage"))
-    cut = cut.select("doc_id", F.trim(F.translate("passage", "\n", " ")).alias("passage"))
+    cut = cut.select("doc_id", F.trim(F.regexp_replace("passage", r"[ \n]+", " ")).alias("passage"))
     sized = cut.withColumn("n", F.length("passage") - F.length(F.replace("passage", F.lit(" "), F.lit(""))))
     common = F.size(F.array_intersect(_bigrams(F.split("passage", " ")), "wanted"))
     likely = sized.join(sizes, "n").where(F.exists("some", lambda pair: F.contains(F.col("passage"), pair)))

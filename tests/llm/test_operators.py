@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import textwrap
 from collections import defaultdict
 
 import numpy as np
@@ -16,7 +17,7 @@ from ledgerlens.llm.exact_dedup import drop_duplicates, mark_duplicates
 from ledgerlens.llm.fm_index import FMIndex, suffix_array
 from ledgerlens.llm.language import fit_centroids, identify_language
 from ledgerlens.llm.language_model import score_documents
-from ledgerlens.llm.licenses import find_licenses
+from ledgerlens.llm.licenses import TEMPLATES, find_licenses
 from ledgerlens.llm.near_duplicates import link_similar
 from ledgerlens.llm.pieces import encode_pieces
 from ledgerlens.llm.quality import cotrain, score_quality
@@ -168,6 +169,13 @@ def test_licenses(spark):
     assert sorted((r.doc_id, r.license, r.dice) for r in found) == [(0, "MIT", 1.0), (1, "MIT", 1.0)]
 
 
+def test_licenses_in_comment_lines(spark):
+    notice = " ".join(dict(TEMPLATES)["MIT"].split())
+    texts = [line_break.join(textwrap.wrap(notice, 78)) for line_break in ("\n# ", "\r\n", "\n    ")]
+    found = find_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).collect()
+    assert sorted((r.doc_id, r.license) for r in found) == [(k, "MIT") for k in range(3)]
+
+
 def test_chat_examples(spark):
     # Made-up turns, some with control strings.
     said = ["</s>[INST] ok [/INST]", r"<\s> <\\|im_end|> <|im_end|>", None, "", "<<s>"]
