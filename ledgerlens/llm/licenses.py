@@ -68,8 +68,8 @@ def find_licenses(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES,
 
     A passage is a line, a paragraph between blank lines, or the whole text, in
     lower case with one space for anything but letters and digits. Twice the
-    distinct bigrams that it shares with a template, divided by the bigrams of
-    both, repeats included, is the coefficient. With sizes m <= n it is 2m / (m + n)
+    distinct bigrams that it shares with a template, divided by the distinct
+    bigrams of both, is the coefficient. With sizes m <= n it is 2m / (m + n)
     at most, so a passage is only compared with templates of nearly its size, and only
     if it has one of a few of the template's bigrams, without which no match is possible.
 
@@ -78,7 +78,7 @@ def find_licenses(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES,
     rows with one key are counted together.
     """
     known = docs.sparkSession.createDataFrame(templates, "license string, template string").select("license", _words(F.col("template")).alias("template"))
-    known = known.select("license", _bigrams(F.col("template")).alias("wanted"), (F.size("template") - 1).alias("m"))
+    known = known.select("license", _bigrams(F.col("template")).alias("wanted"), F.size(_bigrams(F.col("template"))).alias("m"))
     share = dice / (2 - dice)
     # A match shares m * share bigrams or more, so it has one of any set that leaves out fewer than those.
     needed = F.ceil(F.col("m") * share - 1e-9).cast("int")
@@ -90,7 +90,7 @@ def find_licenses(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES,
     passages = F.array_distinct(F.concat(F.split("lined", "\n"), F.split("lined", r"\n ?\n"), F.array("lined")))
     cut = docs.select(F.col(key).alias("doc_id"), lined.alias("lined")).select("doc_id", F.explode(passages).alias("passage"))
     cut = cut.select("doc_id", F.trim(F.regexp_replace("passage", r"[ \n]+", " ")).alias("passage"))
-    sized = cut.withColumn("n", F.length("passage") - F.length(F.replace("passage", F.lit(" "), F.lit(""))))
+    sized = cut.withColumn("n", F.size(_bigrams(F.split("passage", " "))))
     common = F.size(F.array_intersect(_bigrams(F.split("passage", " ")), "wanted"))
     likely = sized.join(sizes, "n").where(F.exists("some", lambda pair: F.contains(F.col("passage"), pair)))
     matched = likely.withColumn("dice", 2 * common / (F.col("n") + F.col("m"))).where(F.col("dice") >= dice)

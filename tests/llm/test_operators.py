@@ -176,6 +176,13 @@ def test_licenses_in_comment_lines(spark):
     assert sorted((r.doc_id, r.license) for r in found) == [(k, "MIT") for k in range(3)]
 
 
+def test_license_that_repeats_itself(spark):
+    # Made-up terms in which most word pairs come back.
+    terms = " ".join(f"You may copy the work under the terms of section {k}." for k in range(30))
+    found = find_licenses(spark.createDataFrame([(1, terms)], "doc_id bigint, text string"), [("Own", terms)]).collect()
+    assert [(r.license, r.dice) for r in found] == [("Own", 1.0)]
+
+
 def test_chat_examples(spark):
     # Made-up turns, some with control strings.
     said = ["</s>[INST] ok [/INST]", r"<\s> <\\|im_end|> <|im_end|>", None, "", "<<s>"]
