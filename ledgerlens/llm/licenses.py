@@ -1,7 +1,7 @@
 """Licence notices in documents, by the Dice coefficient of word bigrams.
 
-Each line, each paragraph and the whole text of a document is normalised and
-compared with the templates whose size allows the wanted coefficient.
+A notice may stand anywhere in a text: all stretches of words whose size allows
+the wanted coefficient are compared with each template.
 """
 
 from __future__ import annotations
@@ -57,8 +57,49 @@ def _words(text: Column) -> Column:
     return F.split(F.trim(F.regexp_replace(F.lower(text), _OTHER, " ")), " ")
 
 
-def _bigrams(words: Column) -> Column:
-    return F.array_distinct(F.transform(F.slice(words, F.lit(1), F.size(words) - 1), lambda w, k: F.concat_ws(" ", w, F.get(words, k + 1))))
+def _pairs(words: str) -> Column:
+    """A hash of each word and the next one."""
+    return F.transform(F.slice(words, F.lit(1), F.size(words) - 1), lambda w, k: F.xxhash64(w, F.get(words, k + 1)))
+
+
+def _apart(matches: Column, kind: str) -> Column:
+    """Of matches with ``first`` and ``last`` places, in order of preference, those that overlap none taken before."""
+    free = lambda taken, m: ~F.exists(taken, lambda t: (t["first"] <= m["last"]) & (m["first"] <= t["last"]))
+    return F.aggregate(matches, F.array().cast(kind), lambda taken, m: F.when(free(taken, m), F.concat(taken, F.array(m))).otherwise(taken))
+
+
+def _templates(templates: DataFrame, dice: float) -> DataFrame:
+    """Each template's distinct bigrams (``wanted``, ``m`` of them), the ``needed`` number of them in any match,
+    the ``most`` bigrams of a match, and ``some`` bigrams of which every match has one."""
+    known = templates.select("license", _words(F.col("template")).alias("words")).where(F.size("words") > 1)
+    # Long words first: they are rare in other texts.
+    long_first = F.transform(F.sequence(F.lit(0), F.size("words") - 2), lambda k: F.struct((-F.length(F.get("words", k)) - F.length(F.get("words", k + 1))).alias("less"), F.get("pairs", k).alias("pair")))
+    known = known.withColumn("pairs", _pairs("words")).withColumn("wanted", F.array_distinct(F.array_sort(long_first)["pair"]))
+    share = dice / (2 - dice)
+    known = known.select("license", "wanted", F.size("wanted").alias("m"), F.floor(F.size("pairs") / share + 1e-9).cast("int").alias("most"))
+    known = known.withColumn("needed", F.ceil(F.col("m") * share - 1e-9).cast("int"))
+    return known.withColumn("some", F.slice("wanted", F.lit(1), F.col("m") - F.col("needed") + 1))
+
+
+def _stretches(dice: float) -> Column:
+    """Matches of one text with one template, the best end for each start.
+
+    Going on over a bigram of the template never lowers the coefficient. So the
+    best stretches begin and end with runs of such bigrams.
+    """
+
+    def measured(start: Column, end: Column) -> Column:
+        part = F.slice("pairs", start["place"] + 1, end["place"] - start["place"] + 1)
+        value = 2 * F.size(F.array_intersect(part, F.col("shared"))) / (F.size(F.array_distinct(part)) + F.col("m"))
+        return F.struct((-value).alias("less"), (start["place"] - end["place"]).alias("shorter"), start["place"].alias("first"), end["place"].alias("last"))
+
+    def best_end(start: Column, run: Column) -> Column:
+        length = lambda end: end["place"] - start["place"] + 1
+        hits = lambda end: end["hit"] - start["hit"] + 1
+        near = F.filter(F.slice("ends", run + 1, F.col("most")), lambda end: (hits(end) >= F.col("needed")) & ((length(end) <= F.col("most")) | (length(end) == hits(end))))
+        return F.array_min(F.transform(near, lambda end: measured(start, end)))
+
+    return F.array_sort(F.filter(F.transform("starts", best_end), lambda m: m["less"] <= -dice))
 
 
 def find_licenses(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES, dice: float = 0.85, text: str = "text", key: str = "doc_id") -> DataFrame:
@@ -66,37 +107,44 @@ def find_licenses(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES,
     ``license``, ``dice`` (best coefficient), ``passages`` (distinct ones that
     match) and ``passage`` (the best match, normalised).
 
-    A passage is a line, a paragraph between blank lines, or the whole text, in
-    lower case with one space for anything but letters and digits. Twice the
-    distinct bigrams that it shares with a template, divided by the distinct
-    bigrams of both, is the coefficient. With sizes m <= n it is 2m / (m + n)
-    at most, so a passage is only compared with templates of nearly its size, and only
-    if it has one of a few of the template's bigrams, without which no match is possible.
+    A passage is any stretch of words, in lower case with one space for anything but
+    letters and digits. Twice the distinct bigrams that it shares with a template,
+    divided by the distinct bigrams of both, is the coefficient. With sizes m <= n it is
+    2m / (m + n) at most, which bounds a passage's length by that of the template;
+    only a passage that has no other bigrams may be longer.
 
-    Each passage counts for its best template, of equally good ones the first by
-    name. Null and empty texts, and passages of one word, match nothing; repeated
-    rows with one key are counted together.
+    Of passages that overlap only one counts: for one template that with the highest
+    coefficient, among templates that whose coefficient is furthest above ``dice``, times
+    the bigrams of both, of equally good ones the first by name. Null and empty texts, and those
+    of one word, match nothing; repeated rows with one key are counted together.
     """
-    known = docs.sparkSession.createDataFrame(templates, "license string, template string").select("license", _words(F.col("template")).alias("template"))
-    known = known.select("license", _bigrams(F.col("template")).alias("wanted"), F.size(_bigrams(F.col("template"))).alias("m"))
-    share = dice / (2 - dice)
-    # A match shares m * share bigrams or more, so it has one of any set that leaves out fewer than those.
-    needed = F.ceil(F.col("m") * share - 1e-9).cast("int")
-    known = known.withColumn("some", F.slice("wanted", F.lit(1), F.greatest(F.size("wanted") - needed + 1, F.lit(1))))
-    # One row for each size that a template allows: a few hundred.
-    sizes = F.broadcast(known.withColumn("n", F.explode(F.sequence(F.ceil(F.col("m") * share).cast("int"), F.floor(F.col("m") / share).cast("int")))))
-
-    lined = F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}\n]+", " ")
-    passages = F.array_distinct(F.concat(F.split("lined", "\n"), F.split("lined", r"\n ?\n"), F.array("lined")))
-    cut = docs.select(F.col(key).alias("doc_id"), lined.alias("lined")).select("doc_id", F.explode(passages).alias("passage"))
-    cut = cut.select("doc_id", F.trim(F.regexp_replace("passage", r"[ \n]+", " ")).alias("passage"))
-    sized = cut.withColumn("n", F.size(_bigrams(F.split("passage", " "))))
-    common = F.size(F.array_intersect(_bigrams(F.split("passage", " ")), "wanted"))
-    likely = sized.join(sizes, "n").where(F.exists("some", lambda pair: F.contains(F.col("passage"), pair)))
-    matched = likely.withColumn("dice", 2 * common / (F.col("n") + F.col("m"))).where(F.col("dice") >= dice)
-    best = matched.groupBy("doc_id", "passage").agg(F.min(F.struct((-F.col("dice")).alias("less"), "license")).alias("best"))
+    known = _templates(docs.sparkSession.createDataFrame(templates, "license string, template string"), dice)
+    rare = ",".join(f"{r.pair}L" for r in known.select(F.explode("some").alias("pair")).distinct().collect())
+
+    cut = docs.where(F.col(text).isNotNull()).select(F.col(key).alias("doc_id"), F.xxhash64(text).alias("text_hash"), _words(F.col(text)).alias("words"))
+    cut = cut.where(F.size("words") > 1).withColumn("pairs", _pairs("words"))
+    likely = cut.withColumn("found", F.expr(f"filter(pairs, p -> p in ({rare or 'null'}))")).where(F.size("found") > 0)
+    both = likely.join(F.broadcast(known), F.arrays_overlap("found", "some")).withColumn("shared", F.array_intersect("pairs", "wanted"))
+    both = both.where(F.size("shared") >= F.col("needed"))
+
+    places = F.filter(F.sequence(F.lit(0), F.size("pairs") - 1), lambda k: F.array_contains("shared", F.get("pairs", k)))
+    both = both.withColumn("places", places).withColumn("hits", F.transform("places", lambda p, k: F.struct(p.alias("place"), k.alias("hit"))))
+    both = both.withColumns({
+        "starts": F.filter("hits", lambda h: F.coalesce(F.get("places", h["hit"] - 1), F.lit(-2)) < h["place"] - 1),
+        "ends": F.filter("hits", lambda h: F.coalesce(F.get("places", h["hit"] + 1), F.size("pairs") + 1) > h["place"] + 1),
+    })
+    own = "array<struct<less:double,shorter:int,first:int,last:int>>"
+    each = both.withColumn("matches", _stretches(dice)).select("doc_id", "text_hash", "license", "m", "words", F.explode(_apart(F.col("matches"), own)).alias("match"))
+    length = F.col("match.last") - F.col("match.first") + 2
+    passage = F.array_join(F.slice("words", F.col("match.first") + 1, length), " ")
+    # A whole licence goes before a notice inside it, and a closer template before others of its size.
+    beyond = (-F.col("match.less") - dice + 1e-6) * (F.col("m") + length - 1)
+    found = each.select("doc_id", "text_hash", F.struct((-beyond).alias("rank"), "license", "match.first", "match.last", (-F.col("match.less")).alias("dice"), passage.alias("passage")).alias("match"))
+    ranked = found.groupBy("doc_id", "text_hash").agg(F.array_sort(F.collect_set("match")).alias("matches"))
+    kind = "array<struct<rank:double,license:string,first:int,last:int,dice:double,passage:string>>"
+    kept = ranked.select("doc_id", F.explode(_apart(F.col("matches"), kind)).alias("match")).select("doc_id", "match.license", "match.dice", "match.passage")
     return (
-        best.groupBy("doc_id", "best.license")
-        .agg(F.max(-F.col("best.less")).alias("dice"), F.count("*").alias("passages"), F.min(F.struct("best.less", "passage")).alias("first"))
-        .select("doc_id", "license", "dice", "passages", "first.passage")
+        kept.groupBy("doc_id", "license")
+        .agg(F.max("dice").alias("dice"), F.count_distinct("passage").alias("passages"), F.min(F.struct(-F.col("dice"), "passage")).alias("best"))
+        .select("doc_id", "license", "dice", "passages", "best.passage")
     )

@@ -176,6 +176,18 @@ def test_licenses_in_comment_lines(spark):
     assert sorted((r.doc_id, r.license) for r in found) == [(k, "MIT") for k in range(3)]
 
 
+def test_licenses_among_other_words(spark):
+    texts = [
+        "Copyright 2020 The Example Authors. Licensed under the Apache License, Version 2.0.",
+        "The text ends here and the page says it is free. Released under the MIT License. " + "Other words follow here. " * 50,
+        "Released under the MIT License, and parts of it are licensed under CC BY-SA 4.0, others released under the MIT licence or license.",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
+    ]
+    found = find_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).collect()
+    assert sorted((r.doc_id, r.license, r.dice, r.passages) for r in found) == [(0, "Apache-2.0", 1, 1), (1, "MIT", 1, 1), (2, "CC-BY-SA-4.0", 1, 1), (2, "MIT", 1, 2), (3, "CC-BY-NC-4.0", 1, 1)]
+    assert {r.passage for r in found if r.doc_id < 2} == {"licensed under the apache license version 2 0", "released under the mit license"}
+
+
 def test_license_that_repeats_itself(spark):
     # Made-up terms in which most word pairs come back.
     terms = " ".join(f"You may copy the work under the terms of section {k}." for k in range(30))
