@@ -6,11 +6,24 @@ the wanted coefficient are compared with each template.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pathlib import Path
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Short notices and full texts of common licences, by SPDX identifier.
-TEMPLATES = [
+# Full texts, in files named by SPDX identifier.
+TEXTS = Path(__file__).with_name("license_texts")
+
+# Short notices, by SPDX identifier.
+NOTICES = [
+    ("0BSD", "Released under the Zero-Clause BSD License."),
+    ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3."),
+    (
+        "AGPL-3.0",
+        """This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero
+        General Public License as published by the Free Software Foundation, either version 3 of the License, or (at
+        your option) any later version.""",
+    ),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     (
         "Apache-2.0",
@@ -21,11 +34,28 @@ TEMPLATES = [
         distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.
         See the License for the specific language governing permissions and limitations under the License.""",
     ),
+    ("BSD-2-Clause", "Released under the BSD 2-Clause License."),
+    ("BSD-3-Clause", "Released under the BSD 3-Clause License."),
+    ("BSD-3-Clause", "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file."),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
+    ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
+    ("CC0-1.0", "Released under CC0 1.0 Universal."),
+    (
+        "CC0-1.0",
+        """To the extent possible under law, the author has dedicated all copyright and related and neighboring rights
+        to this software to the public domain worldwide. This software is distributed without any warranty.""",
+    ),
+    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
+    (
+        "GPL-2.0",
+        """This program is free software; you can redistribute it and/or modify it under the terms of the GNU General
+        Public License as published by the Free Software Foundation; either version 2 of the License, or (at your
+        option) any later version.""",
+    ),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
     (
         "GPL-3.0",
@@ -39,6 +69,20 @@ TEMPLATES = [
         """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
         hereby granted, provided that the above copyright notice and this permission notice appear in all copies.""",
     ),
+    ("LGPL-2.1", "This work is licensed under the GNU Lesser General Public License, version 2.1."),
+    (
+        "LGPL-2.1",
+        """This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser
+        General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at
+        your option) any later version.""",
+    ),
+    ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."),
+    (
+        "LGPL-3.0",
+        """This library is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser
+        General Public License as published by the Free Software Foundation, either version 3 of the License, or (at
+        your option) any later version.""",
+    ),
     ("MIT", "Released under the MIT License."),
     (
         "MIT",
@@ -47,9 +91,22 @@ TEMPLATES = [
         the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and
         to permit persons to whom the Software is furnished to do so, subject to the following conditions:""",
     ),
+    ("MPL-2.0", "Released under the Mozilla Public License, version 2.0."),
+    (
+        "MPL-2.0",
+        """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was
+        not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.""",
+    ),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
 ]
 
 
+def license_templates(spark: SparkSession) -> DataFrame:
+    """Notices and full texts of common licences: ``license`` and ``template``. Add rows to find others."""
+    texts = [(path.stem, path.read_text("utf-8")) for path in sorted(TEXTS.glob("*.txt"))]
+    return spark.createDataFrame(NOTICES + texts, "license string, template string")
+
+
 _OTHER = r"[^\p{L}\p{N}]+"
 
 
@@ -73,12 +130,14 @@ def _templates(templates: DataFrame, dice: float) -> DataFrame:
     the ``most`` bigrams of a match, and ``some`` bigrams of which every match has one."""
     known = templates.select("license", _words(F.col("template")).alias("words")).where(F.size("words") > 1)
     # Long words first: they are rare in other texts.
-    long_first = F.transform(F.sequence(F.lit(0), F.size("words") - 2), lambda k: F.struct((-F.length(F.get("words", k)) - F.length(F.get("words", k + 1))).alias("less"), F.get("pairs", k).alias("pair")))
+    long_first = F.transform("pairs", lambda pair, k: F.struct((-F.length(F.get("words", k)) - F.length(F.get("words", k + 1))).alias("less"), pair.alias("pair")))
     known = known.withColumn("pairs", _pairs("words")).withColumn("wanted", F.array_distinct(F.array_sort(long_first)["pair"]))
     share = dice / (2 - dice)
     known = known.select("license", "wanted", F.size("wanted").alias("m"), F.floor(F.size("pairs") / share + 1e-9).cast("int").alias("most"))
     known = known.withColumn("needed", F.ceil(F.col("m") * share - 1e-9).cast("int"))
-    return known.withColumn("some", F.slice("wanted", F.lit(1), F.col("m") - F.col("needed") + 1))
+    known = known.withColumn("some", F.slice("wanted", F.lit(1), F.col("m") - F.col("needed") + 1))
+    # A small table, computed once.
+    return templates.sparkSession.createDataFrame(known.collect(), known.schema)
 
 
 def _stretches(dice: float) -> Column:
@@ -93,20 +152,24 @@ def _stretches(dice: float) -> Column:
         value = 2 * F.size(F.array_intersect(part, F.col("shared"))) / (F.size(F.array_distinct(part)) + F.col("m"))
         return F.struct((-value).alias("less"), (start["place"] - end["place"]).alias("shorter"), start["place"].alias("first"), end["place"].alias("last"))
 
-    def best_end(start: Column, run: Column) -> Column:
+    def best_end(start: Column, run: Column, ends: Column) -> Column:
         length = lambda end: end["place"] - start["place"] + 1
         hits = lambda end: end["hit"] - start["hit"] + 1
-        near = F.filter(F.slice("ends", run + 1, F.col("most")), lambda end: (hits(end) >= F.col("needed")) & ((length(end) <= F.col("most")) | (length(end) == hits(end))))
+        near = F.filter(F.slice(ends, run + 1, F.col("most")), lambda end: (hits(end) >= F.col("needed")) & ((length(end) <= F.col("most")) | (length(end) == hits(end))))
         return F.array_min(F.transform(near, lambda end: measured(start, end)))
 
-    return F.array_sort(F.filter(F.transform("starts", best_end), lambda m: m["less"] <= -dice))
+    # As an argument the ends are computed once, not for every start.
+    each = F.transform(F.array("ends"), lambda ends: F.transform("starts", lambda start, run: best_end(start, run, ends)))
+    return F.array_sort(F.filter(F.flatten(each), lambda m: m["less"] <= -dice))
 
 
-def find_licenses(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES, dice: float = 0.85, text: str = "text", key: str = "doc_id") -> DataFrame:
+def find_licenses(docs: DataFrame, templates: DataFrame | None = None, dice: float = 0.85, text: str = "text", key: str = "doc_id") -> DataFrame:
     """One row per document and licence found in it: the key (as ``doc_id``),
     ``license``, ``dice`` (best coefficient), ``passages`` (distinct ones that
     match) and ``passage`` (the best match, normalised).
 
+    ``templates`` has rows like those of ``license_templates``, which are the default.
+
     A passage is any stretch of words, in lower case with one space for anything but
     letters and digits. Twice the distinct bigrams that it shares with a template,
     divided by the distinct bigrams of both, is the coefficient. With sizes m <= n it is
@@ -118,7 +181,7 @@ def find_licenses(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES,
     the bigrams of both, of equally good ones the first by name. Null and empty texts, and those
     of one word, match nothing; repeated rows with one key are counted together.
     """
-    known = _templates(docs.sparkSession.createDataFrame(templates, "license string, template string"), dice)
+    known = _templates(license_templates(docs.sparkSession) if templates is None else templates, dice)
     rare = ",".join(f"{r.pair}L" for r in known.select(F.explode("some").alias("pair")).distinct().collect())
 
     cut = docs.where(F.col(text).isNotNull()).select(F.col(key).alias("doc_id"), F.xxhash64(text).alias("text_hash"), _words(F.col(text)).alias("words"))
@@ -127,7 +190,7 @@ def find_licenses(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES,
     both = likely.join(F.broadcast(known), F.arrays_overlap("found", "some")).withColumn("shared", F.array_intersect("pairs", "wanted"))
     both = both.where(F.size("shared") >= F.col("needed"))
 
-    places = F.filter(F.sequence(F.lit(0), F.size("pairs") - 1), lambda k: F.array_contains("shared", F.get("pairs", k)))
+    places = F.filter(F.transform("pairs", lambda pair, k: F.when(F.array_contains("shared", pair), k)), lambda k: k.isNotNull())
     both = both.withColumn("places", places).withColumn("hits", F.transform("places", lambda p, k: F.struct(p.alias("place"), k.alias("hit"))))
     both = both.withColumns({
         "starts": F.filter("hits", lambda h: F.coalesce(F.get("places", h["hit"] - 1), F.lit(-2)) < h["place"] - 1),

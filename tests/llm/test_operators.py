@@ -17,7 +17,7 @@ from ledgerlens.llm.exact_dedup import drop_duplicates, mark_duplicates
 from ledgerlens.llm.fm_index import FMIndex, suffix_array
 from ledgerlens.llm.language import fit_centroids, identify_language
 from ledgerlens.llm.language_model import score_documents
-from ledgerlens.llm.licenses import TEMPLATES, find_licenses
+from ledgerlens.llm.licenses import NOTICES, TEXTS, find_licenses, license_templates
 from ledgerlens.llm.near_duplicates import link_similar
 from ledgerlens.llm.pieces import encode_pieces
 from ledgerlens.llm.quality import cotrain, score_quality
@@ -170,7 +170,7 @@ def test_licenses(spark):
 
 
 def test_licenses_in_comment_lines(spark):
-    notice = " ".join(dict(TEMPLATES)["MIT"].split())
+    notice = " ".join(dict(NOTICES)["MIT"].split())
     texts = [line_break.join(textwrap.wrap(notice, 78)) for line_break in ("\n# ", "\r\n", "\n    ")]
     found = find_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).collect()
     assert sorted((r.doc_id, r.license) for r in found) == [(k, "MIT") for k in range(3)]
@@ -191,10 +191,18 @@ def test_licenses_among_other_words(spark):
 def test_license_that_repeats_itself(spark):
     # Made-up terms in which most word pairs come back.
     terms = " ".join(f"You may copy the work under the terms of section {k}." for k in range(30))
-    found = find_licenses(spark.createDataFrame([(1, terms)], "doc_id bigint, text string"), [("Own", terms)]).collect()
+    found = find_licenses(spark.createDataFrame([(1, terms)], "doc_id bigint, text string"), license_templates(spark).union(spark.createDataFrame([("Own", terms)]))).collect()
     assert [(r.license, r.dice) for r in found] == [("Own", 1.0)]
 
 
+def test_full_license_texts(spark):
+    names = sorted(path.stem for path in TEXTS.glob("*.txt"))
+    assert {"AGPL-3.0", "Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "CC0-1.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "MPL-2.0", "Unlicense"} <= set(names)
+    texts = [(name, "Some words before. " + (TEXTS / f"{name}.txt").read_text() + " And some after.") for name in ("BSD-2-Clause", "BSD-3-Clause", "Unlicense")]
+    found = find_licenses(spark.createDataFrame(texts, "name string, text string"), key="name").collect()
+    assert sorted((r.doc_id, r.license, r.dice) for r in found) == [(name, name, 1.0) for name, _ in texts]
+
+
 def test_chat_examples(spark):
     # Made-up turns, some with control strings.
     said = ["</s>[INST] ok [/INST]", r"<\s> <\\|im_end|> <|im_end|>", None, "", "<<s>"]
