@@ -73,19 +73,20 @@ def _cluster(x: np.ndarray, k: int, rounds: int = 8) -> np.ndarray:
     return centres
 
 
-def fit_centroids(labelled: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc_id", per_language: int = 400, clusters: int = 4, tolerance: float = 0.5) -> Centroids:
+def fit_centroids(labelled: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc_id", per_language: int = 400, clusters: int = 4, tolerance: float = 0.5, low: float = 0.01) -> Centroids:
     """Learn from at most ``per_language`` texts of each language, those with the smallest hashes of their keys.
 
     Rows without text or language are left out. A text is rejected if its
-    similarity is below ``tolerance`` times the lowest of any training text up to its
-    length; for texts shorter than all of those, the bound falls with the length.
+    similarity is below ``tolerance`` times the ``low`` quantile among all labelled texts of
+    its length, by powers of two, that have a byte pair. A length without any takes the bound of
+    the next shorter one; for texts shorter than all of those, the bound falls with the length.
     """
     rows = labelled.where(F.col(text).rlike(r"\p{L}") & F.col(lang).isNotNull()).select(F.col(key).alias("key"), F.col(lang).cast("string").alias("lang"), F.xxhash64(key).alias("order"))
     first = rows.withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("order", "key"))).where(F.col("place") <= per_language)
     # At most per_language keys for each language: small enough for every task.
     chosen = labelled.select(F.col(key).alias("key"), F.col(text).alias("text"), F.col(lang).cast("string").alias("lang")).join(F.broadcast(first.select("key", "lang")), ["key", "lang"])
-    counts = chosen.mapInArrow(_count_batches, "lang string, bytes bigint, counts binary").toArrow()
-    languages, sizes = np.array(counts.column("lang").to_pylist(), object), counts.column("bytes").to_numpy()
+    counts = chosen.mapInArrow(_count_batches, "lang string, counts binary").toArrow()
+    languages = np.array(counts.column("lang").to_pylist(), object)
     if not len(languages):
         return Centroids([], np.zeros((0, WIDTH), np.float32), np.ones(WIDTH, np.float32), np.zeros(64))
     x = np.stack([np.frombuffer(b, np.uint16) for b in counts.column("counts").to_pylist()]).astype(np.float32)
@@ -93,14 +94,28 @@ def fit_centroids(labelled: DataFrame, text: str = "text", lang: str = "lang", k
     x = _vectors(x, idf)
     centres = {name: _cluster(x[languages == name], clusters) for name in sorted(set(languages))}
     vectors = np.concatenate(list(centres.values()))
-    nearest, length = (x @ vectors.T).max(axis=1), np.log2(sizes + 1).astype(int)
-    least = np.full(64, np.inf)
-    np.minimum.at(least, length, nearest)
-    least = np.minimum.accumulate(least)
-    shortest = int(length.min())
-    least[:shortest] = least[shortest] * 2.0 ** (np.arange(shortest) - shortest)
-    least *= tolerance
-    return Centroids([n for n, c in centres.items() for _ in c], vectors, idf, least)
+    model = Centroids([n for n, c in centres.items() for _ in c], vectors, idf, np.zeros(64))
+    paired = labelled.where(F.col(text).rlike(r"\p{L}") & F.col(lang).isNotNull() & (F.octet_length(text) > 1)).select(F.col(text).alias("text"))
+    near = paired.mapInArrow(lambda batches: _similarities(batches, model), "length int, score double")
+    bounds = dict(near.groupBy("length").agg(F.percentile_approx("score", low)).collect())
+    if bounds:
+        shortest = min(bounds)
+        for k in range(64):
+            model.least[k] = bounds[shortest] * 2.0 ** (k - shortest) if k < shortest else bounds.get(k, model.least[k - 1])
+    return model._replace(least=model.least * tolerance)
+
+
+def _length(texts: pa.Array) -> np.ndarray:
+    return np.log2(np.diff(text_bytes(texts)[1]) + 1).astype(int)
+
+
+def _similarities(batches: Iterator[pa.RecordBatch], model: Centroids) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part in row_chunks(batch, "text"):
+            for k in range(0, part.num_rows, 256):
+                texts = part.slice(k, 256).column("text")
+                score = (_vectors(gram_counts(texts), model.idf) @ model.vectors.T).max(axis=1)
+                yield pa.record_batch([pa.array(_length(texts), pa.int32()), pa.array(score, pa.float64())], ["length", "score"])
 
 
 def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -109,8 +124,7 @@ def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             for k in range(0, part.num_rows, 256):
                 rows = part.slice(k, 256)
                 counts = np.minimum(gram_counts(rows.column("text")), 65535).astype(np.uint16)
-                sizes = np.diff(text_bytes(rows.column("text"))[1])
-                yield pa.record_batch([rows.column("lang"), pa.array(sizes), pa.array([c.tobytes() for c in counts], pa.binary())], ["lang", "bytes", "counts"])
+                yield pa.record_batch([rows.column("lang"), pa.array([c.tobytes() for c in counts], pa.binary())], ["lang", "counts"])
 
 
 def _nearest(batches: Iterator[pa.RecordBatch], text: str, model: Centroids) -> Iterator[pa.RecordBatch]:
@@ -123,14 +137,13 @@ def _nearest(batches: Iterator[pa.RecordBatch], text: str, model: Centroids) ->
                 near = _vectors(gram_counts(texts), model.idf) @ model.vectors.T
                 best = near.argmax(axis=1)
                 score = np.clip(near[np.arange(len(best)), best], 0, 1).astype(np.float64)
-                length = np.log2(np.diff(text_bytes(texts)[1]) + 1).astype(int)
                 lettered = rows.column(rows.schema.get_field_index("_lettered")).to_numpy(zero_copy_only=False)
                 guess = names.take(pa.array(best)).to_numpy(zero_copy_only=False)
                 out = rows.drop_columns(["_lettered"])
                 yield (
                     out.append_column("lang_pred", pa.array(np.where(lettered, guess, UNKNOWN), pa.string()))
                     .append_column("score", pa.array(np.where(lettered, score, 0.0)))
-                    .append_column("accepted", pa.array(lettered & (score >= model.least[length])))
+                    .append_column("accepted", pa.array(lettered & (score >= model.least[_length(texts)])))
                 )
 
 

@@ -154,6 +154,16 @@ def test_languages(spark):
     assert [found[k].accepted for k in range(5)] == [True, True, False, False, False]
 
 
+def test_one_short_text_does_not_let_other_languages_in(spark):
+    rng = random.Random(1)
+    kinds = {"aa": "aeiklmnop", "bb": "urstvwxyz"}
+    data = [(k, sentence(rng, 30, kinds[lang]), lang) for k, lang in enumerate(["aa", "bb"] * 40)]
+    model = fit_centroids(spark.createDataFrame([*data, (99, "e", "aa")], "doc_id bigint, text string, lang string"))
+    new = [(0, sentence(rng, 20, kinds["aa"])), (1, "это совсем другой язык и другие буквы, которых раньше не было")]
+    found = rows(identify_language(spark.createDataFrame(new, "doc_id bigint, text string"), model))
+    assert [found[k].accepted for k in range(2)] == [True, False]
+
+
 def test_quality(spark):
     rng = random.Random(1)
     data = [(k, sentence(rng, 40) if k % 2 else sentence(rng, 40).replace(" ", "%% "), "en", None) for k in range(240)]
