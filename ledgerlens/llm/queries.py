@@ -7,12 +7,14 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.collocations import find_collocations
 from ledgerlens.llm.decontaminate import is_contaminated, mark_benchmark_passages
 from ledgerlens.llm.exact_dedup import mark_duplicates
 from ledgerlens.llm.language import fit_centroids, identify_language
 from ledgerlens.llm.language_model import score_documents
 from ledgerlens.llm.licenses import find_licenses
 from ledgerlens.llm.near_duplicates import link_similar
+from ledgerlens.llm.personal_data import KINDS, find_personal_data, span_text
 from ledgerlens.llm.pieces import encode_pieces
 from ledgerlens.llm.quality import cotrain, score_quality
 from ledgerlens.llm.token_shards import read_token_shards, write_token_shards
@@ -99,3 +101,15 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_documents(spark, data_dir)
     model = cotrain(docs, spark.read.parquet(f"{data_dir}/labels.parquet").where(~in_fold(5)))
     return score_quality(docs, model).withColumn("held_out", in_fold(5))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in all documents, by its form and by its surroundings."""
+    found = find_personal_data(read_documents(spark, data_dir))
+    number = lambda k: F.size(F.filter("base", lambda s: s["kind"] == k)).cast("long")
+    return found.select("doc_id", *(number(k).alias(f"n_{kind}") for k, kind in enumerate(KINDS)), F.sha2(span_text(F.col("base")), 256).alias("base_sha256"), span_text(F.col("spans")).alias("spans"))
+
+
+def phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 best phrases of each language that occur 100 times or more."""
+    return find_collocations(read_documents(spark, data_dir))

@@ -2,7 +2,7 @@
 
 A word is a maximal run of bytes outside a set of ASCII separators, with A-Z
 in lower case if asked. Bytes of non-ASCII characters always belong to words. Two
-different words share a hash with a probability of about 2^-64.
+different words share a hash with a probability of about 2^-56.
 """
 
 from __future__ import annotations
@@ -81,8 +81,9 @@ def words(texts: pa.Array, separators: bytes, lower: bool = True) -> Words:
     at = np.cumsum(lengths) - lengths
     letters = (_LOWER[data[inside]] if lower else data[inside]).astype(np.uint64) + np.uint64(1)
     place = np.arange(len(letters)) - np.repeat(at, lengths)
-    powers = np.cumprod(np.full(int(lengths.max()), _BASE, np.uint64))
-    hashes = mix(np.add.reduceat(letters * powers[place], at) + lengths.astype(np.uint64))
+    # Unrelated factors: with powers of one number, words such as the Thue-Morse sequence and its complement are equal.
+    factors = mix(np.arange(1, int(lengths.max()) + 1, dtype=np.uint64) * _BASE) | np.uint64(1)
+    hashes = mix(np.add.reduceat(letters * factors[place], at) + lengths.astype(np.uint64))
     return Words(hashes, np.searchsorted(starts, rows), starts, lengths)
 
 
