@@ -27,8 +27,8 @@ from ledgerlens.llm.shuffles import salted_join
 
 FAN = 16
 SOURCES = -1  # the tree over all sources
-_BLOCK = FAN**3  # neighbouring leaves that are checked in one bunch
-_BUNCH = 20_000  # leaves in a bunch, about
+_BLOCK = FAN**2  # neighbouring leaves that are checked in one bunch
+_BUNCH = 5_000  # leaves in a bunch, about
 _PROOF = ["key", "leaf", "subroot", "root", "proof_sha256", "folded_root"]
 
 
