@@ -8,9 +8,13 @@ from __future__ import annotations
 
 from pathlib import Path
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.operators.parse import computed_once
+
+MOST_TEMPLATES = 2000  # they are sent to all workers
+
 # Full texts, in files named by SPDX identifier.
 TEXTS = Path(__file__).with_name("license_texts")
 
@@ -128,7 +132,7 @@ def _apart(matches: Column, kind: str) -> Column:
 def _templates(templates: DataFrame, dice: float) -> DataFrame:
     """Each template's distinct bigrams (``wanted``, ``m`` of them), the ``needed`` number of them in any match,
     the ``most`` bigrams of a match, and ``some`` bigrams of which every match has one."""
-    known = templates.select("license", _words(F.col("template")).alias("words")).where(F.size("words") > 1)
+    known = computed_once(templates.select("license", _words(F.col("template")).alias("words"))).where(F.size("words") > 1)
     # Long words first: they are rare in other texts.
     long_first = F.transform("pairs", lambda pair, k: F.struct((-F.length(F.get("words", k)) - F.length(F.get("words", k + 1))).alias("less"), pair.alias("pair")))
     known = known.withColumn("pairs", _pairs("words")).withColumn("wanted", F.array_distinct(F.array_sort(long_first)["pair"]))
@@ -136,31 +140,61 @@ def _templates(templates: DataFrame, dice: float) -> DataFrame:
     known = known.select("license", "wanted", F.size("wanted").alias("m"), F.floor(F.size("pairs") / share + 1e-9).cast("int").alias("most"))
     known = known.withColumn("needed", F.ceil(F.col("m") * share - 1e-9).cast("int"))
     known = known.withColumn("some", F.slice("wanted", F.lit(1), F.col("m") - F.col("needed") + 1))
-    # A small table, computed once.
-    return templates.sparkSession.createDataFrame(known.collect(), known.schema)
+    rows = known.limit(MOST_TEMPLATES + 1).collect()
+    if len(rows) > MOST_TEMPLATES:
+        raise ValueError(f"more than {MOST_TEMPLATES} license templates")
+    kind = "template int, license string, wanted array<bigint>, m int, most int, needed int, some array<bigint>"
+    return templates.sparkSession.createDataFrame([(k, *r) for k, r in enumerate(rows)], kind)
 
 
-def _stretches(dice: float) -> Column:
-    """Matches of one text with one template, the best end for each start.
+def _best_end(start: Column, dice: float) -> Column:
+    """The best match that begins at a place of ``steps``, if it reaches ``dice``.
 
-    Going on over a bigram of the template never lowers the coefficient. So the
-    best stretches begin and end with runs of such bigrams.
+    A step tells where its bigram stood before (``last``), whether the template has it (``hit``), and whether
+    a run of such steps ends there (``stop``). Going on over a bigram of the template never lowers the coefficient. So the
+    best stretches begin and end with runs of such bigrams. A bigram is counted where it first stands after the start.
     """
+    place = start["place"]
+    steps = F.slice("steps", place + 1, F.greatest(F.col("most"), start["run"]))
+
+    def go_on(sums: Column, step: Column) -> Column:
+        new = (step["last"] < place).cast("int")
+        length, every = sums["length"] + 1, sums["every"] + new
+        shared = sums["shared"] + F.when(step["hit"], new).otherwise(0)
+        value = 2 * shared / (every + F.col("m"))
+        able = step["stop"] & (shared >= F.col("needed")) & ((length <= F.col("most")) | (length <= start["run"]))
+        better = able & (value >= sums["value"])
+        return F.struct(length.alias("length"), every.alias("every"), shared.alias("shared"), F.when(better, value).otherwise(sums["value"]).alias("value"), F.when(better, length).otherwise(sums["best"]).alias("best"))
 
-    def measured(start: Column, end: Column) -> Column:
-        part = F.slice("pairs", start["place"] + 1, end["place"] - start["place"] + 1)
-        value = 2 * F.size(F.array_intersect(part, F.col("shared"))) / (F.size(F.array_distinct(part)) + F.col("m"))
-        return F.struct((-value).alias("less"), (start["place"] - end["place"]).alias("shorter"), start["place"].alias("first"), end["place"].alias("last"))
+    zero = F.struct(*(F.lit(0).alias(c) for c in ("length", "every", "shared")), F.lit(dice).alias("value"), F.lit(0).alias("best"))
+    match = lambda s: F.struct((-s["value"]).alias("less"), (-s["best"]).alias("shorter"), place.alias("first"), (place + s["best"] - 1).alias("last"))
+    return F.aggregate(steps, zero, go_on, match)
 
-    def best_end(start: Column, run: Column, ends: Column) -> Column:
-        length = lambda end: end["place"] - start["place"] + 1
-        hits = lambda end: end["hit"] - start["hit"] + 1
-        near = F.filter(F.slice(ends, run + 1, F.col("most")), lambda end: (hits(end) >= F.col("needed")) & ((length(end) <= F.col("most")) | (length(end) == hits(end))))
-        return F.array_min(F.transform(near, lambda end: measured(start, end)))
 
-    # As an argument the ends are computed once, not for every start.
-    each = F.transform(F.array("ends"), lambda ends: F.transform("starts", lambda start, run: best_end(start, run, ends)))
-    return F.array_sort(F.filter(F.flatten(each), lambda m: m["less"] <= -dice))
+def _steps(likely: DataFrame, known: DataFrame) -> DataFrame:
+    """For each text and template that share one of the template's ``some`` bigrams: the text's ``steps`` and ``starts``.
+
+    Texts and templates meet by their bigrams. Only texts that have enough of the template's bigrams stay.
+    """
+    places = likely.select("row", F.posexplode("pairs").alias("place", "pair"))
+    wanted = F.broadcast(known.select("template", F.explode("wanted").alias("pair"), F.lit(True).alias("hit")))  # of at most MOST_TEMPLATES
+    some = F.broadcast(known.select("template", F.explode("some").alias("pair")))
+    pairs = likely.select("row", F.explode(F.array_distinct("pairs")).alias("pair"))
+    met = pairs.select("row", "pair").join(some, "pair").select("row", "template").distinct()
+    shared = pairs.join(met, "row").join(wanted, ["template", "pair"]).groupBy("row", "template").agg(F.count("*").alias("shared"))
+    both = shared.join(F.broadcast(known.select("template", "license", "m", "most", "needed")), "template").where("shared >= needed").drop("shared")
+
+    before = F.coalesce(F.lag("place").over(Window.partitionBy("row", "pair").orderBy("place")), F.lit(-1))
+    # Only texts with a match in reach are cut into places.
+    near = places.join(both.select("row").distinct(), "row", "left_semi").withColumn("last", before)
+    step = near.join(both.select("row", "template"), "row").join(wanted, ["template", "pair"], "left").select("row", "template", F.struct("place", "last", F.col("hit").isNotNull().alias("hit")).alias("step"))
+    steps = computed_once(step.groupBy("row", "template").agg(F.array_sort(F.collect_list("step")).alias("steps")))
+    hit = lambda k: F.coalesce(F.get("steps", k)["hit"], F.lit(False))
+    steps = computed_once(steps.withColumn("steps", F.transform("steps", lambda s, k: F.struct(s["last"].alias("last"), s["hit"].alias("hit"), (s["hit"] & ~hit(k + 1)).alias("stop"), (s["hit"] & ~hit(k - 1)).alias("start")))))
+    ends = F.filter(F.transform("steps", lambda s, k: F.when(s["stop"], k)), lambda k: k.isNotNull())
+    begins = F.filter(F.transform("steps", lambda s, k: F.when(s["start"], k)), lambda k: k.isNotNull())
+    steps = computed_once(steps.withColumn("ends", ends).withColumn("begins", begins))
+    return steps.withColumn("starts", F.transform("begins", lambda p, k: F.struct(p.alias("place"), (F.get("ends", k) - p + 1).alias("run")))).join(both, ["row", "template"]).drop("ends", "begins")
 
 
 def find_licenses(docs: DataFrame, templates: DataFrame | None = None, dice: float = 0.85, text: str = "text", key: str = "doc_id") -> DataFrame:
@@ -184,20 +218,14 @@ def find_licenses(docs: DataFrame, templates: DataFrame | None = None, dice: flo
     known = _templates(license_templates(docs.sparkSession) if templates is None else templates, dice)
     rare = ",".join(f"{r.pair}L" for r in known.select(F.explode("some").alias("pair")).distinct().collect())
 
-    cut = docs.where(F.col(text).isNotNull()).select(F.col(key).alias("doc_id"), F.xxhash64(text).alias("text_hash"), _words(F.col(text)).alias("words"))
-    cut = cut.where(F.size("words") > 1).withColumn("pairs", _pairs("words"))
-    likely = cut.withColumn("found", F.expr(f"filter(pairs, p -> p in ({rare or 'null'}))")).where(F.size("found") > 0)
-    both = likely.join(F.broadcast(known), F.arrays_overlap("found", "some")).withColumn("shared", F.array_intersect("pairs", "wanted"))
-    both = both.where(F.size("shared") >= F.col("needed"))
-
-    places = F.filter(F.transform("pairs", lambda pair, k: F.when(F.array_contains("shared", pair), k)), lambda k: k.isNotNull())
-    both = both.withColumn("places", places).withColumn("hits", F.transform("places", lambda p, k: F.struct(p.alias("place"), k.alias("hit"))))
-    both = both.withColumns({
-        "starts": F.filter("hits", lambda h: F.coalesce(F.get("places", h["hit"] - 1), F.lit(-2)) < h["place"] - 1),
-        "ends": F.filter("hits", lambda h: F.coalesce(F.get("places", h["hit"] + 1), F.size("pairs") + 1) > h["place"] + 1),
-    })
+    # Each stage is computed once: a filter on it would otherwise work out all stages before it again for every word.
+    cut = computed_once(docs.where(F.col(text).isNotNull()).select(F.col(key).alias("doc_id"), F.xxhash64(text).alias("text_hash"), _words(F.col(text)).alias("words")))
+    cut = computed_once(cut.where(F.size("words") > 1).withColumn("pairs", _pairs("words")))
+    likely = cut.where(F.expr(f"exists(pairs, p -> p in ({rare or 'null'}))")).withColumn("row", F.monotonically_increasing_id()).checkpoint()
     own = "array<struct<less:double,shorter:int,first:int,last:int>>"
-    each = both.withColumn("matches", _stretches(dice)).select("doc_id", "text_hash", "license", "m", "words", F.explode(_apart(F.col("matches"), own)).alias("match"))
+    matches = F.array_sort(F.filter(F.transform("starts", lambda start: _best_end(start, dice)), lambda m: m["shorter"] < 0))
+    each = computed_once(_steps(likely, known).select("row", "license", "m", matches.alias("matches"))).where(F.size("matches") > 0)
+    each = each.select("row", "license", "m", F.explode(_apart(F.col("matches"), own)).alias("match")).join(likely.select("row", "doc_id", "text_hash", "words"), "row")
     length = F.col("match.last") - F.col("match.first") + 2
     passage = F.array_join(F.slice("words", F.col("match.first") + 1, length), " ")
     # A whole licence goes before a notice inside it, and a closer template before others of its size.

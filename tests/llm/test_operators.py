@@ -8,6 +8,7 @@ import textwrap
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from ledgerlens.llm import context_tree
@@ -21,6 +22,7 @@ from ledgerlens.llm.licenses import NOTICES, TEXTS, find_licenses, license_templ
 from ledgerlens.llm.near_duplicates import link_similar
 from ledgerlens.llm.pieces import encode_pieces
 from ledgerlens.llm.quality import cotrain, score_quality
+from ledgerlens.llm.text import SPACES, words
 from ledgerlens.llm.token_shards import find_token, read_token_shards, write_token_shards
 from ledgerlens.sources.workdir import new_work_dir, shared_root
 from pyspark.sql import functions as F
@@ -213,6 +215,33 @@ def test_full_license_texts(spark):
     assert sorted((r.doc_id, r.license, r.dice) for r in found) == [(name, name, 1.0) for name, _ in texts]
 
 
+def test_best_stretch_of_words(spark):
+    """The coefficient of each text with a made-up template is that of its best stretch, of all there are."""
+    rng = random.Random(8)
+    terms = "you may use and share this zebraware if you keep this notice and share changes"
+    pairs = lambda words: set(zip(words, words[1:]))
+    template, texts = pairs(terms.split()), []
+    for _ in range(120):
+        words = terms.split()
+        for _ in range(rng.randint(0, 4)):
+            words[rng.randrange(len(words)) : rng.randrange(len(words))] = rng.choices(["you", "may", "share", "other", "this"], k=rng.randint(0, 3))
+        texts.append(" ".join([*rng.choices(terms.split(), k=rng.randint(0, 9)), *words, *rng.choices(["and", "share", "new"], k=rng.randint(0, 9))]))
+    found = find_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"), spark.createDataFrame([("Own", terms)], "license string, template string"))
+    found = {r.doc_id: r.dice for r in found.collect()}
+    for k, text in enumerate(texts):
+        w = text.split()
+        stretches = [pairs(w[a:b]) for a in range(len(w)) for b in range(a + 2, len(w) + 1)]
+        best = max(2 * len(s & template) / (len(s) + len(template)) for s in stretches)
+        assert found.get(k, 0) == (pytest.approx(best) if best >= 0.85 else 0), text
+    assert 20 < len(found) < 120
+
+
+def test_structured_words_have_their_own_hashes():
+    ones = [bin(k).count("1") % 2 for k in range(4096)]
+    texts = ["".join("ab"[bit ^ flip] for bit in ones[:size]) for size in (1024, 2048, 4096) for flip in (0, 1)]
+    assert len(set(words(pa.array(texts), SPACES).hashes)) == len(texts)
+
+
 def test_chat_examples(spark):
     # Made-up turns, some with control strings.
     said = ["</s>[INST] ok [/INST]", r"<\s> <\\|im_end|> <|im_end|>", None, "", "<<s>"]
