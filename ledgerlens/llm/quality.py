@@ -1,13 +1,14 @@
 """Document quality by co-training: two classifiers with separate views teach each other.
 
-One sees what a text is written with (its byte pairs and trigrams), the other
-facts about the page: source, language, length and layout. Over some rounds each
-labels the unlabelled documents that it is sure of for the other one. At the end
+One sees what a text is written with (its byte pairs and trigrams, and its layout),
+the other facts about the page: source, language and length. In each round both
+look at all unlabelled documents, and each labels those that it is surest of for the other one. At the end
 both are calibrated together on labelled documents that neither has seen.
 """
 
 from __future__ import annotations
 
+import heapq
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -42,23 +43,26 @@ class QualityModel(NamedTuple):
 
 
 def content_view(texts: pa.Array) -> np.ndarray:
+    """Byte pairs and trigrams of each text as a unit vector, and its shares of several kinds of signs."""
     counts = np.log1p(gram_counts(texts, _BYTES))
-    return counts / np.maximum(np.linalg.norm(counts, axis=1, keepdims=True), 1e-12)
-
-
-def page_view(texts: pa.Array, names: np.ndarray) -> np.ndarray:
-    """Layout shares of each text, its size, and one column for each hashed name."""
+    counts /= np.maximum(np.linalg.norm(counts, axis=1, keepdims=True), 1e-12)
     data, rows = text_bytes(texts)
-    sizes = np.diff(rows)
-    out = np.zeros((len(sizes), len(_KINDS) + 1 + _NAMES), np.float32)
+    layout = np.zeros((len(counts), len(_KINDS)), np.float32)
     for k, kind in enumerate(_KINDS):
         member = np.zeros(256, np.int64)
         member[list(kind)] = 1
         before = np.concatenate(([0], np.cumsum(member[data])))
-        out[:, k] = np.log((before[rows[1:]] - before[rows[:-1]] + 1) / (sizes + 20))
-    out[:, len(_KINDS)] = np.log1p(sizes)
+        layout[:, k] = np.log((before[rows[1:]] - before[rows[:-1]] + 1) / (np.diff(rows) + 20))
+    return np.concatenate((counts, layout), axis=1)
+
+
+def page_view(texts: pa.Array, names: np.ndarray) -> np.ndarray:
+    """The size of each text, and one column for each hashed name."""
+    sizes = np.diff(text_bytes(texts)[1])
+    out = np.zeros((len(sizes), 1 + _NAMES), np.float32)
+    out[:, 0] = np.log1p(sizes)
     for column in names.T:
-        out[np.arange(len(out)), len(_KINDS) + 1 + column] = 1
+        out[np.arange(len(out)), 1 + column] = 1
     return out
 
 
@@ -97,41 +101,74 @@ def _views(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([some.column("doc_id"), *packed], ["doc_id", "content", "page"])
 
 
-def cotrain(docs: DataFrame, labels: DataFrame, labelled: int = 2000, unlabelled: int = 2000, rounds: int = 4, sure: float = 0.95, each_round: int = 300) -> QualityModel:
-    """Learn from at most ``labelled`` rows of labels (``doc_id``, ``quality`` 0 or 1)
-    and ``unlabelled`` other documents, those whose ids have the smallest hashes.
-
-    In each round a view labels up to ``each_round`` documents for the other one,
-    the surest first, if it gives them a probability of ``sure`` or more. Every
+def _read_views(docs: DataFrame, chosen: DataFrame) -> tuple[pa.Table, list[np.ndarray]]:
+    """Ids and both views of the chosen documents, in order of their ids; ``chosen`` has a bounded number of rows."""
+    few = F.broadcast(chosen)
+    rows = _prepare(docs).join(few.select("doc_id"), "doc_id", "left_semi").mapInArrow(_views, "doc_id bigint, content binary, page binary")
+    table = rows.dropDuplicates(["doc_id"]).join(few, "doc_id").toArrow().sort_by("doc_id")
+    unpack = lambda name, kind, width: np.frombuffer(b"".join(table.column(name).to_pylist()), kind).reshape(-1, width).astype(np.float32)
+    return table, [unpack("content", np.float16, WIDTH + len(_KINDS)), unpack("page", np.float32, 1 + _NAMES)]
+
+
+def _sure_ones(batches: Iterator[pa.RecordBatch], models: list[Model], sure: float, most: int) -> Iterator[pa.RecordBatch]:
+    """Documents of one task to which a view gives a class with certainty: up to ``most`` for each view and class."""
+    best: dict[tuple[int, int], list[tuple[float, int]]] = {(view, label): [] for view in (0, 1) for label in (0, 1)}
+    for some, *views in _batches_with_views(batches):
+        ids = some.column("doc_id").to_numpy()
+        for view, model in enumerate(models):
+            chance = 1 / (1 + np.exp(-model.logit(views[view])))
+            for label in (0, 1):
+                certain = chance if label else 1 - chance
+                found = np.flatnonzero(certain >= sure)
+                held = best[view, label] + list(zip((-certain[found]).tolist(), ids[found].tolist(), strict=True))
+                best[view, label] = heapq.nsmallest(most, held) if len(held) > most else held
+    rows = [(view, label, less, key) for (view, label), held in best.items() for less, key in held]
+    kinds = (pa.int32(), pa.int32(), pa.float64(), pa.int64())
+    yield pa.record_batch([pa.array([r[k] for r in rows], kind) for k, kind in enumerate(kinds)], ["view", "label", "less", "doc_id"])
+
+
+def cotrain(docs: DataFrame, labels: DataFrame, labelled: int = 2000, rounds: int = 4, sure: float = 0.95, each_round: int = 150) -> QualityModel:
+    """Learn from at most ``labelled`` rows of labels (``doc_id``, ``quality`` 0 or 1),
+    those whose ids have the smallest hashes, and from all unlabelled documents.
+
+    In each round a view labels ``each_round`` documents of each class for the other one:
+    the surest of all that it gives a probability of ``sure`` or more and that the other one has no label for. Every
     fourth labelled document is kept for calibration. Labels other than 0 and 1
     and those of unknown documents are left out. With one class or none among the
-    labels the model gives every document the same score.
+    labels, as in an empty table, the model gives every document the same score.
     """
     own = labels.where("quality in (0, 1) and doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), F.col("quality").cast("int").alias("quality"))
-    order = F.xxhash64("doc_id")
-    some = own.orderBy(order, "doc_id").limit(labelled)
-    rest = docs.select(F.col("doc_id").cast("long").alias("doc_id")).join(own, "doc_id", "left_anti").where("doc_id is not null").orderBy(order).limit(unlabelled)
-    # Both samples have a fixed number of ids.
-    chosen = F.broadcast(some.unionByName(rest.withColumn("quality", F.lit(-1))).dropDuplicates(["doc_id"]))
-    views = _prepare(docs).join(F.broadcast(chosen.select("doc_id")), "doc_id", "left_semi").mapInArrow(_views, "doc_id bigint, content binary, page binary")
-    rows = views.join(chosen, "doc_id").toArrow().sort_by("doc_id")
-    y = rows.column("quality").to_numpy().astype(np.float32)
-    unpack = lambda name, kind, width: np.frombuffer(b"".join(rows.column(name).to_pylist()), kind).reshape(-1, width).astype(np.float32)
-    views = [unpack("content", np.float16, WIDTH), unpack("page", np.float32, len(_KINDS) + 1 + _NAMES)]
-    kept = (np.cumsum(y >= 0) % 4 == 0) & (y >= 0)
-    if len(set(y[(y >= 0) & ~kept])) < 2:
+    some = own.orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(labelled).dropDuplicates(["doc_id"])
+    table, views = _read_views(docs, some)
+    y = table.column("quality").to_numpy().astype(np.float32)
+    kept = np.arange(len(y)) % 4 == 3
+    if len(set(y[~kept])) < 2:
         flat = [Model(np.zeros(v.shape[1], np.float32), 0.0, np.zeros(v.shape[1], np.float32), np.ones(v.shape[1], np.float32)) for v in views]
         return QualityModel(*flat, Model(np.zeros(2), 0.0, np.zeros(2), np.ones(2)))
-    known = [np.where(kept, -1, y) for _ in views]
+    known = [(v[~kept], y[~kept]) for v in views]  # what each view learns from
+    taught: set[tuple[int, int]] = set()  # (view, document)
+    unlabelled = _prepare(docs).where("doc_id is not null").join(own.select("doc_id").distinct(), "doc_id", "left_anti")
     for _ in range(rounds):
-        models = [_fit(v[k >= 0], k[k >= 0]) for v, k in zip(views, known, strict=True)]
-        for mine, other in ((0, 1), (1, 0)):
-            chance = 1 / (1 + np.exp(-models[mine].logit(views[mine])))
-            certain = np.maximum(chance, 1 - chance)
-            free = np.flatnonzero((y < 0) & (known[other] < 0) & (certain >= sure))
-            best = free[np.argsort(-certain[free], kind="stable")[:each_round]]
-            known[other][best] = chance[best] > 0.5
-    models = [_fit(v[k >= 0], k[k >= 0]) for v, k in zip(views, known, strict=True)]
+        models, most = [_fit(*k) for k in known], each_round + len(taught)
+        surest = unlabelled.mapInArrow(lambda batches, models=models, most=most: _sure_ones(batches, models, sure, most), "view int, label int, less double, doc_id bigint")
+        surest = surest.groupBy("doc_id", "view", "label").agg(F.min("less").alias("less")).checkpoint()
+        new: dict[int, dict[int, int]] = {0: {}, 1: {}}
+        for view in (0, 1):
+            for label in (0, 1):
+                first = surest.where((F.col("view") == view) & (F.col("label") == label)).orderBy("less", "doc_id").limit(most).select("doc_id").collect()
+                free = [r.doc_id for r in first if (1 - view, r.doc_id) not in taught]
+                new[1 - view].update(dict.fromkeys(free[:each_round], label))
+        if not any(new.values()):
+            break
+        ids = docs.sparkSession.createDataFrame([(k,) for k in sorted({*new[0], *new[1]})], "doc_id bigint")
+        table, found = _read_views(docs, ids)
+        place = {k: n for n, k in enumerate(table.column("doc_id").to_pylist())}
+        for view, chosen in new.items():
+            if chosen:
+                rows = [place[k] for k in chosen]
+                known[view] = (np.concatenate((known[view][0], found[view][rows])), np.concatenate((known[view][1], np.array(list(chosen.values()), np.float32))))
+            taught |= {(view, k) for k in chosen}
+    models = [_fit(*k) for k in known]
     logits = np.stack([m.logit(v) for m, v in zip(models, views, strict=True)], axis=1)
     seen = kept if len(set(y[kept])) == 2 else y >= 0
     return QualityModel(*models, _fit(logits[seen], y[seen], penalty=1e-2))

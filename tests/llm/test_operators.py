@@ -175,6 +175,19 @@ def test_quality(spark):
     assert len(found) == 241 and all((found[k].quality > 0.5) == (k % 2 == 1) for k in range(80, 240))
 
 
+def test_quality_learns_from_every_source(spark):
+    """The only sure ones among many unlabelled documents come from a rare source; they teach the page view about it."""
+    rng = random.Random(3)
+    good, bad = "aeionrst", "bcdfgklm"
+    data = [(k, sentence(rng, 30, good if k % 2 else bad), "en", "large") for k in range(100)]
+    data += [(k, sentence(rng, 30, good + bad), "en", "large") for k in range(100, 2400)]
+    data += [(k, sentence(rng, 30, good), "en", "rare") for k in range(9000, 9020)]
+    docs = spark.createDataFrame(data, "doc_id bigint, text string, lang string, source string").repartition(3)
+    labels = spark.createDataFrame([(k, k % 2) for k in range(100)], "doc_id bigint, quality int")
+    found = rows(score_quality(docs, cotrain(docs, labels)))
+    assert min(found[k].page_quality for k in range(9000, 9020)) > max(found[k].page_quality for k in range(2400)) + 0.1
+
+
 def test_licenses(spark):
     texts = ["A text.\nReleased under the MIT License.\nMore.", "released, under the mit license", "Released under the sea", None, "", "word"]
     found = find_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).collect()
