@@ -21,10 +21,12 @@ MESSAGE_FIELDS = (
     "transaction_type",
 )
 
-WHOLE_NUMBER_PATTERN = r"^[+-]?[0-9]+$"
+# "$" alone also matches before a final line break.
+_END = "$(?![^0])"
+WHOLE_NUMBER_PATTERN = r"^[+-]?[0-9]+" + _END
 # A JSON object starts with a brace, after optional white space.
 OBJECT_PATTERN = r"^\s*\{"
-NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?" + _END
 
 
 # Where a parsed message stands in its variant.

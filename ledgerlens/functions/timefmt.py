@@ -82,9 +82,9 @@ def event_time_millis(strict_time: Column | str) -> Column:
 
 
 def ts_lit(value: _dt.datetime | str) -> Column:
-    """A timestamp literal for a UTC time, whatever the session time zone."""
-    epoch = int(to_utc(value).timestamp())
-    return F.timestamp_seconds(F.lit(epoch))
+    """A timestamp literal for a UTC time to the microsecond, whatever the session time zone."""
+    since_epoch = to_utc(value) - _dt.datetime(1970, 1, 1, tzinfo=_dt.timezone.utc)
+    return F.timestamp_micros(F.lit(since_epoch // _dt.timedelta(microseconds=1)).cast("bigint"))
 
 
 def utc_date_text(ts: Column | str) -> Column:

@@ -4,7 +4,9 @@ import datetime as dt
 from decimal import Decimal as D
 
 import pytest
+from pyspark.sql import functions as F
 
+from ledgerlens.functions.timefmt import ts_lit
 from ledgerlens.operators import parse as P
 from ledgerlens.sources.export import transactions_to_json
 
@@ -39,6 +41,8 @@ CASES = [
     (message(user_id="3000000000"), {"user_id": None}, "user_id"),
     (message(user_id='"9.2"'), {"user_id": None}, "user_id"),
     (message(user_id='"12345678"'), {"user_id": 12345678}, None),
+    (message(user_id='"12345678\\n"'), {"user_id": None}, "user_id"),
+    (message(transaction_amount='"125.50\\n"'), {"transaction_amount": None}, "amount"),
     (message(transaction_id=None), {"transaction_id": None}, "transaction_id"),
     (message(transaction_type="null"), {"transaction_type": None}, "type"),
     (message(dep_or_withdraw=None), {"dep_or_withdraw": None}, "direction"),
@@ -114,3 +118,8 @@ def test_only_white_space_may_follow_the_object(spark, after):
     message = '{"user_id": 1, "memo": "a}, b}]", "more": [{"a": 1}, {"b": [2]}]}'
     row = P.parse_lenient(spark.createDataFrame([(1, None, message + after)], "msg_seq bigint, msg_time timestamp, msg_value string")).first()
     assert row.user_id == (1 if not after.strip() else None)
+
+
+def test_clock_keeps_microseconds(spark):
+    now = dt.datetime(2025, 3, 1, 10, 0, 0, 123457, tzinfo=dt.timezone.utc)
+    assert spark.range(1).select(F.unix_micros(ts_lit(now))).first()[0] == int(now.timestamp()) * 1_000_000 + 123457
