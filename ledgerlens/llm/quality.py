@@ -8,7 +8,6 @@ both are calibrated together on labelled documents that neither has seen.
 
 from __future__ import annotations
 
-import heapq
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -110,21 +109,15 @@ def _read_views(docs: DataFrame, chosen: DataFrame) -> tuple[pa.Table, list[np.n
     return table, [unpack("content", np.float16, WIDTH + len(_KINDS)), unpack("page", np.float32, 1 + _NAMES)]
 
 
-def _sure_ones(batches: Iterator[pa.RecordBatch], models: list[Model], sure: float, most: int) -> Iterator[pa.RecordBatch]:
-    """Documents of one task to which a view gives a class with certainty: up to ``most`` for each view and class."""
-    best: dict[tuple[int, int], list[tuple[float, int]]] = {(view, label): [] for view in (0, 1) for label in (0, 1)}
+def _sure_ones(batches: Iterator[pa.RecordBatch], models: list[Model], sure: float) -> Iterator[pa.RecordBatch]:
+    """Documents to which a view gives a class with certainty: ``doc_id``, ``view``, ``label`` and ``less``, the certainty below zero."""
     for some, *views in _batches_with_views(batches):
-        ids = some.column("doc_id").to_numpy()
         for view, model in enumerate(models):
             chance = 1 / (1 + np.exp(-model.logit(views[view])))
-            for label in (0, 1):
-                certain = chance if label else 1 - chance
-                found = np.flatnonzero(certain >= sure)
-                held = best[view, label] + list(zip((-certain[found]).tolist(), ids[found].tolist(), strict=True))
-                best[view, label] = heapq.nsmallest(most, held) if len(held) > most else held
-    rows = [(view, label, less, key) for (view, label), held in best.items() for less, key in held]
-    kinds = (pa.int32(), pa.int32(), pa.float64(), pa.int64())
-    yield pa.record_batch([pa.array([r[k] for r in rows], kind) for k, kind in enumerate(kinds)], ["view", "label", "less", "doc_id"])
+            certain = np.maximum(chance, 1 - chance).astype(np.float64)
+            found = np.flatnonzero(certain >= sure)
+            columns = [np.full(len(found), view, np.int32), (chance[found] > 0.5).astype(np.int32), -certain[found]]
+            yield pa.record_batch([some.column("doc_id").take(pa.array(found)), *map(pa.array, columns)], ["doc_id", "view", "label", "less"])
 
 
 def cotrain(docs: DataFrame, labels: DataFrame, labelled: int = 2000, rounds: int = 4, sure: float = 0.95, each_round: int = 150) -> QualityModel:
@@ -147,11 +140,12 @@ def cotrain(docs: DataFrame, labels: DataFrame, labelled: int = 2000, rounds: in
         return QualityModel(*flat, Model(np.zeros(2), 0.0, np.zeros(2), np.ones(2)))
     known = [(v[~kept], y[~kept]) for v in views]  # what each view learns from
     taught: set[tuple[int, int]] = set()  # (view, document)
-    unlabelled = _prepare(docs).where("doc_id is not null").join(own.select("doc_id").distinct(), "doc_id", "left_anti")
+    labelled_ids = own.select("doc_id").distinct()
     for _ in range(rounds):
         models, most = [_fit(*k) for k in known], each_round + len(taught)
-        surest = unlabelled.mapInArrow(lambda batches, models=models, most=most: _sure_ones(batches, models, sure, most), "view int, label int, less double, doc_id bigint")
-        surest = surest.groupBy("doc_id", "view", "label").agg(F.min("less").alias("less")).checkpoint()
+        surest = _prepare(docs).where("doc_id is not null").mapInArrow(lambda batches, models=models: _sure_ones(batches, models, sure), "doc_id bigint, view int, label int, less double")
+        # Only ids and numbers are shuffled, no texts.
+        surest = surest.groupBy("doc_id", "view", "label").agg(F.min("less").alias("less")).join(labelled_ids, "doc_id", "left_anti").checkpoint()
         new: dict[int, dict[int, int]] = {0: {}, 1: {}}
         for view in (0, 1):
             for label in (0, 1):
