@@ -84,8 +84,9 @@ def fit_centroids(labelled: DataFrame, text: str = "text", lang: str = "lang", k
     rows = labelled.where(F.col(text).rlike(r"\p{L}") & F.col(lang).isNotNull()).select(F.col(key).alias("key"), F.col(lang).cast("string").alias("lang"), F.xxhash64(key).alias("order"))
     first = rows.withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("order", "key"))).where(F.col("place") <= per_language)
     # At most per_language keys for each language: small enough for every task.
-    chosen = labelled.select(F.col(key).alias("key"), F.col(text).alias("text"), F.col(lang).cast("string").alias("lang")).join(F.broadcast(first.select("key", "lang")), ["key", "lang"])
-    counts = chosen.mapInArrow(_count_batches, "lang string, counts binary").toArrow()
+    chosen = labelled.select(F.col(key).alias("key"), F.col(text).alias("text"), F.col(lang).cast("string").alias("lang")).join(F.broadcast(first.select("key", "lang", "order")), ["key", "lang"])
+    # Clusters grow from the first text: in a fixed order the table's partitions don't matter.
+    counts = chosen.mapInArrow(_count_batches, "order bigint, lang string, counts binary").toArrow().sort_by([("order", "ascending"), ("counts", "ascending")])
     languages = np.array(counts.column("lang").to_pylist(), object)
     if not len(languages):
         return Centroids([], np.zeros((0, WIDTH), np.float32), np.ones(WIDTH, np.float32), np.zeros(64))
@@ -124,7 +125,7 @@ def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             for k in range(0, part.num_rows, 256):
                 rows = part.slice(k, 256)
                 counts = np.minimum(gram_counts(rows.column("text")), 65535).astype(np.uint16)
-                yield pa.record_batch([rows.column("lang"), pa.array([c.tobytes() for c in counts], pa.binary())], ["lang", "counts"])
+                yield pa.record_batch([rows.column("order"), rows.column("lang"), pa.array([c.tobytes() for c in counts], pa.binary())], ["order", "lang", "counts"])
 
 
 def _nearest(batches: Iterator[pa.RecordBatch], text: str, model: Centroids) -> Iterator[pa.RecordBatch]:

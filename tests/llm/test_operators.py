@@ -156,6 +156,15 @@ def test_languages(spark):
     assert [found[k].accepted for k in range(5)] == [True, True, False, False, False]
 
 
+def test_language_model_does_not_depend_on_partitions(spark):
+    rng = random.Random(5)
+    known = [(k, sentence(rng, 30, "aeionrst" if k % 2 else "uymkpdvl"), "x" if k % 2 else "y") for k in range(120)]
+    table = spark.createDataFrame(known, "doc_id bigint, text string, lang string")
+    one, seven = fit_centroids(table.coalesce(1)), fit_centroids(table.repartition(7, "text"))
+    assert one.languages == seven.languages
+    assert np.array_equal(one.vectors, seven.vectors)
+
+
 def test_one_short_text_does_not_let_other_languages_in(spark):
     rng = random.Random(1)
     kinds = {"aa": "aeiklmnop", "bb": "urstvwxyz"}
