@@ -42,15 +42,17 @@ def gram_counts(texts: pa.Array, letters: np.ndarray = _LETTERS) -> np.ndarray:
     letters = letters[data]
     row = np.repeat(np.arange(n, dtype=np.uint32) * np.uint32(WIDTH), np.diff(rows))
     out = np.zeros(n * WIDTH, np.float32)
+    gram = letters
     for size in (2, 3):
         if len(data) < size:
             continue
-        gram = np.zeros(len(data) - size + 1, np.uint32)
-        for k in range(size):
-            gram = gram * np.uint32(257) + letters[k : len(data) - size + 1 + k]
-        gram = (gram * np.uint32(2654435761)) >> np.uint32(32 - WIDTH.bit_length() + 1)
-        same = row[: len(gram)] == row[size - 1 :]
-        out += np.bincount((row[: len(gram)] + gram)[same], minlength=n * WIDTH)
+        gram = gram[:-1] * np.uint32(257) + letters[size - 1 :]
+        place = ((gram * np.uint32(2654435761)) >> np.uint32(32 - WIDTH.bit_length() + 1)) + row[: len(gram)]
+        out += np.bincount(place, minlength=n * WIDTH)
+        # Take back the few that begin in one text and end in another.
+        ends = np.unique(rows[1:-1, None] - np.arange(1, size))
+        ends = ends[(ends >= 0) & (ends < len(gram))]
+        np.subtract.at(out, place[ends[row[ends] != row[ends + size - 1]]], 1)
     return out.reshape(n, WIDTH)
 
 

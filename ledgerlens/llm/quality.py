@@ -22,6 +22,9 @@ from ledgerlens.llm.text import row_chunks, text_bytes
 _BYTES = np.arange(256, dtype=np.uint32)
 # Line breaks, spaces, digits, capitals, other ASCII signs.
 _KINDS = [bytes([10]), bytes([32]), bytes(range(48, 58)), bytes(range(65, 91)), bytes([*range(33, 48), *range(58, 65), *range(91, 97), *range(123, 127)])]
+_KIND_OF = np.full(256, len(_KINDS), np.int64)
+for _k, _signs in enumerate(_KINDS):
+    _KIND_OF[list(_signs)] = _k
 _NAMES = 32  # hashed values of source and language
 
 
@@ -32,7 +35,8 @@ class Model(NamedTuple):
     scale: np.ndarray
 
     def logit(self, x: np.ndarray) -> np.ndarray:
-        return (x - self.mean) / self.scale @ self.weights + self.bias
+        weights = self.weights / self.scale
+        return x @ weights + (self.bias - self.mean @ weights)
 
 
 class QualityModel(NamedTuple):
@@ -46,12 +50,9 @@ def content_view(texts: pa.Array) -> np.ndarray:
     counts = np.log1p(gram_counts(texts, _BYTES))
     counts /= np.maximum(np.linalg.norm(counts, axis=1, keepdims=True), 1e-12)
     data, rows = text_bytes(texts)
-    layout = np.zeros((len(counts), len(_KINDS)), np.float32)
-    for k, kind in enumerate(_KINDS):
-        member = np.zeros(256, np.int64)
-        member[list(kind)] = 1
-        before = np.concatenate(([0], np.cumsum(member[data])))
-        layout[:, k] = np.log((before[rows[1:]] - before[rows[:-1]] + 1) / (np.diff(rows) + 20))
+    sizes, kinds = np.diff(rows), len(_KINDS) + 1
+    signs = np.bincount(np.repeat(np.arange(len(counts)) * kinds, sizes) + _KIND_OF[data], minlength=len(counts) * kinds)
+    layout = np.log((signs.reshape(-1, kinds)[:, :-1] + 1) / (sizes[:, None] + 20)).astype(np.float32)
     return np.concatenate((counts, layout), axis=1)
 
 
