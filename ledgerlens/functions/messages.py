@@ -8,7 +8,10 @@ content or a number's literal - and converted by explicit rules.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # The six fields of a transaction message, in wire order.
@@ -37,6 +40,19 @@ MESSAGE_PATH = "$[0]"
 SEVERAL_VALUES_PATTERN = r"\}\s*[,\]]"
 
 
+@contextmanager
+def last_of_repeated_keys(spark: SparkSession) -> Iterator[None]:
+    """Plans built inside take the last value of a key that an object repeats; otherwise
+    such an object can't be parsed."""
+    name = "spark.sql.variant.allowDuplicateKeys"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def parse_json_value(value: Column) -> Column:
     """The message as the first element of a variant, or null when it is not one valid JSON value.
 

@@ -95,7 +95,8 @@ def field_texts(df: DataFrame, value_col: str, keep: list[str]) -> DataFrame:
     Expressions are written in SQL so that each column costs one call to the
     JVM when the plan is built.
     """
-    j = df.select(*keep, F.col(value_col).alias("_v"), M.parse_json_value(F.col(value_col)).alias("_j"))
+    with M.last_of_repeated_keys(df.sparkSession):
+        j = df.select(*keep, F.col(value_col).alias("_v"), M.parse_json_value(F.col(value_col)).alias("_j"))
     exprs = [f"coalesce(_j IS NOT NULL AND _v RLIKE {_lit(M.OBJECT_PATTERN)}, false) AS _obj"]
     for n in M.MESSAGE_FIELDS:
         exprs.append(f"try_variant_get(_j, {_lit(f'{M.MESSAGE_PATH}.{n}')}, 'string') AS _t_{n}")

@@ -6,9 +6,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.timefmt import utc_date_text
 from ledgerlens.operators import parse as P
 from ledgerlens.operators import quality as QR
 from ledgerlens.operators import versions as V
+from ledgerlens.operators.field_report import message_fields
 from ledgerlens.plans import sql_text as Q
 from ledgerlens.sources.tables import read_messages, read_raw_archive, read_typed_archive
 
@@ -36,6 +38,14 @@ def validate_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean.unionByName(quarantine)
 
 
+def message_field_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, which fields the topic's and the raw archive's messages carry and in which JSON form, so that
+    renamed or re-typed fields are seen before they turn indicators to zero."""
+    live = read_messages(spark, data_dir).select(F.lit("txn_messages").alias("source"), utc_date_text("msg_time").alias("dt"), "msg_value")
+    archived = read_raw_archive(spark, data_dir).select(F.lit("archive_raw").alias("source"), "dt", F.col("raw_json").alias("msg_value"))
+    return message_fields(live.unionByName(archived), "source", "dt")
+
+
 def valid_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.valid_rows(P.validate(read_messages(spark, data_dir)))
 
@@ -227,3 +237,20 @@ def topic_arrival_order(spark: SparkSession, data_dir: str) -> DataFrame:
     order = Window.partitionBy("minute").orderBy("msg_time", "msg_partition", "msg_offset", F.col("msg_value").asc_nulls_first())
     ranked = sent.withColumn("rank", F.row_number().over(order)).join(counts, "minute")
     return ranked.select((F.col("earlier") + F.col("rank")).alias("arrival_no"), "msg_partition", "msg_offset", "msg_time", "msg_value")
+
+MESSAGE_FIELD_REPORT_SQL = """
+WITH sent AS (
+  SELECT 'txn_messages' AS source, strftime(msg_time AT TIME ZONE 'UTC', '%Y-%m-%d') AS dt, msg_value AS value FROM txn_messages
+  UNION ALL SELECT 'archive_raw', dt, raw_json FROM archive_raw
+), objects AS (
+  SELECT source, dt, value::JSON AS value FROM (SELECT * FROM sent WHERE json_valid(value)) WHERE json_type(value) = 'OBJECT'
+), totals AS (SELECT source, dt, count(*) AS all_messages FROM objects GROUP BY ALL)
+SELECT source, dt, field, json_type, count(*) AS messages, any_value(all_messages) AS all_messages
+FROM (
+  SELECT source, dt, e.key AS field,
+         CASE e.type WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'null'
+                     WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' ELSE 'number' END AS json_type
+  FROM objects, json_each(objects.value) AS e
+) JOIN totals USING (source, dt)
+GROUP BY source, dt, field, json_type
+"""

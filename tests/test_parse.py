@@ -123,3 +123,19 @@ def test_only_white_space_may_follow_the_object(spark, after):
 def test_clock_keeps_microseconds(spark):
     now = dt.datetime(2025, 3, 1, 10, 0, 0, 123457, tzinfo=dt.timezone.utc)
     assert spark.range(1).select(F.unix_micros(ts_lit(now))).first()[0] == int(now.timestamp()) * 1_000_000 + 123457
+
+
+def test_fields_and_their_forms(spark):
+    from ledgerlens.operators.field_report import message_fields
+
+    sent = ['{"a":1,"a":"x","b":null}', '{"\\u0061":"y","A":1.5,"o":{"a":1},"l":[1],"t":true}', "{}", "[1]", '{"a":1} x', "{oops", None, '{"a":"x"}', '{"a":"x"}', '{"":12345678901234567890}']
+    found = message_fields(spark.createDataFrame([("d", m) for m in sent], "dt string, msg_value string"), "dt").collect()
+    assert {r.all_messages for r in found} == {6}
+    assert {(r.field, r.json_type): r.messages for r in found} == {
+        ("a", "string"): 4, ("b", "null"): 1, ("A", "number"): 1, ("o", "object"): 1, ("l", "array"): 1, ("t", "boolean"): 1, ("", "number"): 1,
+    }
+
+
+def test_last_value_of_a_repeated_key_counts(spark):
+    rows = spark.createDataFrame([(1, None, '{"user_id":1,"user_id":2}')], "msg_seq bigint, msg_time timestamp, msg_value string")
+    assert P.parse_lenient(rows).first()["user_id"] == 2
