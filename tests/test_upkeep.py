@@ -7,7 +7,7 @@ from decimal import Decimal
 import pytest
 
 from ledgerlens.sources import compaction
-from ledgerlens.sources.archive import read_typed_archive_csv, write_typed_archive
+from ledgerlens.sources.archive import read_raw_archive_csv, read_typed_archive_csv, write_raw_archive, write_typed_archive
 from ledgerlens.sources.compaction import compact_typed_archive
 from ledgerlens.sources.records import read_record, write_record
 from ledgerlens.sources.sql_tables import stream_into
@@ -103,3 +103,17 @@ def test_repeated_inserts_add_nothing(spark, tmp_path):
             assert run() == list(range(8))
     finally:
         spark.sql("DROP TABLE upkeep_rows")
+
+
+def test_archive_files_stay_small_enough_for_one_task(spark, tmp_path):
+    """A CSV file with quoted line breaks is read whole, so a large batch goes to several files."""
+    text = "first line\\nsecond line"
+    rows = spark.range(0, 600_000, 1, 1).selectExpr(
+        "int(id) AS user_id", "float(1) AS transaction_amount", "'dep' AS dep_or_withdraw", "'' AS timestamp_str",
+        "int(id) AS transaction_id", "'atm' AS transaction_type", f"concat('{text}', id) AS raw_json", "'2025-03-01' AS dt",
+    )
+    write_raw_archive(rows, f"{tmp_path}/raw", 0)
+    files = [f for _, _, names in os.walk(f"{tmp_path}/raw") for f in names if f.endswith(".csv")]
+    assert len(files) == 3
+    back = read_raw_archive_csv(spark, f"{tmp_path}/raw")
+    assert back.where(f"raw_json = concat('{text}', user_id)").count() == 600_000
