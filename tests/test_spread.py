@@ -1,9 +1,10 @@
-"""Tasks that parse messages: as many as the input needs."""
+"""Tasks that parse messages: as many as the input needs, and each message once."""
 
 import os
 
 import pytest
 
+from ledgerlens.plans import snapshot_jobs
 from ledgerlens.sources import tables
 from ledgerlens.streaming.sources import message_files
 
@@ -33,3 +34,7 @@ def test_a_batch_of_one_file_is_dealt_out(spark, one_file, tmp_path):
     stream = message_files(spark, one_file, max_files_per_trigger=1).writeStream.foreachBatch(handle)
     stream.option("checkpointLocation", str(tmp_path / "checkpoint")).trigger(availableNow=True).start().awaitTermination()
     assert filled == [spark.sparkContext.defaultParallelism]
+
+
+def test_joined_snapshot_parses_messages_once(spark):
+    assert snapshot_jobs.snapshot_by_spine_join(spark, SMALL).inputFiles() == []
