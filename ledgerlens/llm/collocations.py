@@ -22,7 +22,7 @@ PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 _SEPARATORS = b" \t" + PIECE_ENDS
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _KEY_BITS = 32  # of a phrase's hash inside its part
-_HELD = 12_000_000  # phrase hashes sorted together
+_HELD = 5_000_000  # phrase hashes sorted together; a worker needs some 40 bytes for each
 
 
 def _phrases(texts: pa.Array, languages: np.ndarray, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
