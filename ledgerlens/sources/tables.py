@@ -92,6 +92,17 @@ def parse_tasks(spark: SparkSession, size: int) -> int:
     return max(spark.sparkContext.defaultParallelism, -(-size // TASK_BYTES))
 
 
+def size_shuffles(spark: SparkSession, size: int) -> None:
+    """Give the session enough shuffle partitions for ``size`` stored bytes; never fewer than it has.
+
+    With a fixed number of partitions, the memory of a task grows with the input. Batch jobs
+    join small partitions again; streams keep them, so small inputs change nothing.
+    """
+    name, least = "spark.sql.shuffle.partitions", 2 * -(-size // TASK_BYTES)
+    if int(spark.conf.get(name)) < least:
+        spark.conf.set(name, str(least))
+
+
 def spread(df: DataFrame, path: str, key: str | None = None) -> DataFrame:
     """Spread the scan of the table at ``path`` over enough tasks to parse it.
 
@@ -100,7 +111,9 @@ def spread(df: DataFrame, path: str, key: str | None = None) -> DataFrame:
     raw rows are dealt out first, by a unique ``key`` if there is one: dealing them
     in turn sorts each split.
     """
-    tasks = parse_tasks(df.sparkSession, sum(stored_files(df.sparkSession, path)))
+    size = sum(stored_files(df.sparkSession, path))
+    size_shuffles(df.sparkSession, size)
+    tasks = parse_tasks(df.sparkSession, size)
     if df.rdd.getNumPartitions() < tasks:
         return df.repartition(tasks, *([key] if key else []))
     return df

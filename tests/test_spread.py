@@ -38,3 +38,21 @@ def test_a_batch_of_one_file_is_dealt_out(spark, one_file, tmp_path):
 
 def test_joined_snapshot_parses_messages_once(spark):
     assert snapshot_jobs.snapshot_by_spine_join(spark, SMALL).inputFiles() == []
+
+
+@pytest.fixture
+def few_shuffle_partitions(spark, monkeypatch):
+    name = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "3")
+    monkeypatch.setattr(tables, "TASK_BYTES", 1_000)
+    yield lambda: int(spark.conf.get(name))
+    spark.conf.set(name, before)
+
+
+def test_shuffle_partitions_grow_with_the_table(spark, few_shuffle_partitions):
+    tables.read_messages(spark, SMALL)
+    enough = few_shuffle_partitions()
+    assert enough >= 2 * sum(tables.stored_files(spark, f"{SMALL}/txn_messages.parquet")) / 1_000
+    tables.size_shuffles(spark, 1)
+    assert few_shuffle_partitions() == enough
