@@ -56,3 +56,8 @@ def test_shuffle_partitions_grow_with_the_table(spark, few_shuffle_partitions):
     assert enough >= 2 * sum(tables.stored_files(spark, f"{SMALL}/txn_messages.parquet")) / 1_000
     tables.size_shuffles(spark, 1)
     assert few_shuffle_partitions() == enough
+
+
+def test_shuffle_partitions_grow_with_a_stream(spark, few_shuffle_partitions):
+    message_files(spark, SMALL)
+    assert few_shuffle_partitions() > 3
