@@ -137,8 +137,39 @@ def _survivors(batches: Iterator[pa.RecordBatch], threshold: int, capacity: int,
     yield pa.record_batch([pa.array([part.as_py()], pa.int32()), pa.array([np.packbits(marks).tobytes()])], ["part", "marks"])
 
 
-def _count_survivors(batches: Iterator[pa.RecordBatch], marks: np.ndarray, part_bits: int, bits: int, longest: int) -> Iterator[pa.RecordBatch]:
-    """Counts of the marked phrases in some texts, by their words."""
+class PhraseCounts:
+    """Counts of phrases by their hashes. Each phrase is stored as text once, when it is first seen."""
+
+    def __init__(self) -> None:
+        self.known, self.place = np.empty(0, np.uint64), np.empty(0, np.int64)  # sorted hashes, and where their counts are
+        self.counts = np.empty(0, np.int64)
+        self.texts: list[pa.RecordBatch] = []
+
+    def add(self, hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """Add counts of distinct, sorted hashes; tell which are new. Their texts must follow, in the same order."""
+        at = np.searchsorted(self.known, hashes)
+        new = np.ones(len(hashes), bool)
+        inside = at < len(self.known)
+        new[inside] = self.known[at[inside]] != hashes[inside]
+        places = np.empty(len(hashes), np.int64)
+        places[~new] = self.place[at[~new]]
+        places[new] = len(self.known) + np.arange(np.count_nonzero(new))
+        self.known, self.place = np.insert(self.known, at[new], hashes[new]), np.insert(self.place, at[new], places[new])
+        self.counts = np.concatenate((self.counts, np.zeros(np.count_nonzero(new), np.int64)))
+        self.counts[places] += counts
+        return new
+
+    def rows(self) -> Iterator[pa.RecordBatch]:
+        done = 0
+        for texts in self.texts:
+            counts = self.counts[done : done + len(texts)]
+            done += len(texts)
+            yield pa.record_batch([*texts.columns, pa.array(counts)], [*texts.schema.names, "n"])
+
+
+def _count_survivors(batches: Iterator[pa.RecordBatch], marks: np.ndarray, part_bits: int, bits: int, longest: int, held: int = 1_000_000) -> Iterator[pa.RecordBatch]:
+    """Counts of the marked phrases in a task's texts, by their words: one row for each phrase, unless there are more than ``held``."""
+    found = PhraseCounts()
     for part, texts, languages in _texts_and_languages(batches):
         data = text_bytes(texts)[0].copy()
         data[(data > 0x40) & (data < 0x5B)] += 0x20
@@ -149,15 +180,23 @@ def _count_survivors(batches: Iterator[pa.RecordBatch], marks: np.ndarray, part_
             some = np.flatnonzero(marks[place >> np.uint64(3)] >> (np.uint64(7) - (place & np.uint64(7))).astype(np.uint8) & 1)
             if not len(some):
                 continue
-            _, first, counts = np.unique(hashes[some], return_index=True, return_counts=True)
-            some = some[first]
+            distinct, first, counts = np.unique(hashes[some], return_index=True, return_counts=True)
+            some = some[first][found.add(distinct, counts)]
+            if not len(some):
+                continue
             phrases = [data[a:b] for a, b in zip(starts[some].tolist(), stops[some].tolist(), strict=True)]
             if size > 1:
                 phrases = [b" ".join(p.split()) if b"  " in p or b"\t" in p else p for p in phrases]
-            yield pa.record_batch(
-                [part.column("lang").take(pa.array(rows[some])), pa.array(phrases, pa.binary()).cast(pa.string()), pa.array(np.full(len(some), size, np.int32)), pa.array(counts.astype(np.int64))],
-                ["lang", "phrase", "size", "n"],
+            found.texts.append(
+                pa.record_batch(
+                    [part.column("lang").take(pa.array(rows[some])), pa.array(phrases, pa.binary()).cast(pa.string()), pa.array(np.full(len(some), size, np.int32))],
+                    ["lang", "phrase", "size"],
+                )
             )
+        if len(found.known) > held:
+            yield from found.rows()
+            found = PhraseCounts()
+    yield from found.rows()
 
 
 def frequent_phrases(docs: DataFrame, threshold: int = 100, longest: int = 5, lang: str = "lang", text: str = "text", filter_bits: int = 28) -> tuple[DataFrame, DataFrame]:

@@ -5,9 +5,10 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from ledgerlens.llm.collocations import Summary, find_collocations, frequent_phrases
+from ledgerlens.llm.collocations import Summary, _count_survivors, find_collocations, frequent_phrases
 from ledgerlens.sources.workdir import shared_root
 
 
@@ -74,3 +75,21 @@ def test_summary_keeps_every_frequent_key():
         assert set(range(20)) <= set(summary.frequent().tolist())
         assert summary.error < 50
     assert len(Summary(50, 10).frequent()) == 0
+
+
+def test_a_task_hands_on_each_phrase_once():
+    texts = pa.record_batch([["en"] * 40, [7] * 40, ["New york  city. new York\tcity"] * 40], ["lang", "lang_hash", "text"])
+    everything = np.full((16 << 12) // 8, 255, np.uint8)
+
+    def counted(held):
+        batches = _count_survivors(iter([texts.slice(k, 4) for k in range(0, 40, 4)]), everything, 4, 1 << 12, 3, held)
+        return [tuple(r.values()) for b in batches for r in b.to_pylist()]
+
+    want = {("en", " ".join(p), len(p)): 80 for p in (["new"], ["york"], ["city"], ["new", "york"], ["york", "city"], ["new", "york", "city"])}
+    once = counted(1000)
+    assert len(once) == len(want) and {r[:3]: r[3] for r in once} == want
+    # With room for fewer phrases they come several times, and their counts still add up.
+    sums = Counter()
+    for *phrase, n in counted(3):
+        sums[tuple(phrase)] += n
+    assert sums == want
