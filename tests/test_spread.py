@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from ledgerlens.plans import snapshot_jobs
+from ledgerlens.plans import rolling_jobs, snapshot_jobs
 from ledgerlens.sources import tables
 from ledgerlens.streaming.sources import message_files
 
@@ -40,6 +40,11 @@ def test_joined_snapshot_parses_messages_once(spark):
     assert snapshot_jobs.snapshot_by_spine_join(spark, SMALL).inputFiles() == []
 
 
+def test_lookup_parses_messages_once(spark):
+    files = rolling_jobs.rolling_indicators_at(spark, SMALL).inputFiles()
+    assert files and all("lookup_points" in f for f in files)
+
+
 @pytest.fixture
 def few_shuffle_partitions(spark, monkeypatch):
     name = "spark.sql.shuffle.partitions"
@@ -61,3 +66,17 @@ def test_shuffle_partitions_grow_with_the_table(spark, few_shuffle_partitions):
 def test_shuffle_partitions_grow_with_a_stream(spark, few_shuffle_partitions):
     message_files(spark, SMALL)
     assert few_shuffle_partitions() > 3
+
+
+def test_joined_partitions_stay_small(spark):
+    name = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.getAll.get(name)
+    try:
+        spark.conf.unset(name)
+        tables.size_shuffles(spark, 1)
+        assert int(spark.conf.get(name)) == tables.JOINED_BYTES
+        spark.conf.set(name, "5000000")
+        tables.size_shuffles(spark, 1)
+        assert spark.conf.get(name) == "5000000"
+    finally:
+        spark.conf.set(name, before) if before else spark.conf.unset(name)
