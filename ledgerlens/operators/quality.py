@@ -101,7 +101,7 @@ def running_max_before(
     df: DataFrame,
     order_col: str,
     value_col: str,
-    rows_per_block: int = 1 << 20,
+    rows_per_block: int = 1 << 17,
     bounds: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``prior_max``: the largest ``value_col`` over rows with a smaller

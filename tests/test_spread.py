@@ -3,7 +3,9 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
+from ledgerlens.operators.quality import running_max_before
 from ledgerlens.plans import rolling_jobs, snapshot_jobs
 from ledgerlens.sources import tables
 from ledgerlens.streaming.sources import message_files
@@ -80,3 +82,16 @@ def test_joined_partitions_stay_small(spark):
         assert spark.conf.get(name) == "5000000"
     finally:
         spark.conf.set(name, before) if before else spark.conf.unset(name)
+
+
+def test_running_maximum_is_shared_out(spark):
+    name = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(name, "false")
+    try:
+        found = running_max_before(spark.range(500_000).withColumn("value", F.col("id") % 300_000), "id", "value")
+        wrong = F.count_if(~F.col("prior_max").eqNullSafe(F.expr("if(id = 0, null, least(id - 1, 299999))")))
+        shares = found.groupBy(F.spark_partition_id()).agg(F.count("*").alias("n"), wrong.alias("wrong")).collect()
+    finally:
+        spark.conf.unset(name)
+    assert sum(r.n for r in shares) == 500_000 and sum(r.wrong for r in shares) == 0
+    assert max(r.n for r in shares) <= 250_000
